@@ -17,3 +17,17 @@ def with_evaluated(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """
     packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
     return df.select("*", F.inline(packed))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    Message decoding is CPU-bound per row. A large log arrives in many scan splits
+    and is left alone; a small file (a single Parquet row group) would otherwise be
+    decoded by one task while the other cores idle.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -41,10 +41,32 @@ def decode_utf8(raw: Column) -> Column:
     return F.make_valid_utf8(raw.cast("string"))
 
 
-def field(v: Column, name: str) -> Column:
-    """A top-level field of an object variant by exact name; SQL NULL when absent."""
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return F.variant_get(v, f"$['{escaped}']", "variant")
+def path(*names: str) -> str:
+    """Variant path selecting nested object fields by exact name."""
+    parts = []
+    for name in names:
+        escaped = name.replace("\\", "\\\\").replace("'", "\\'")
+        parts.append(f"['{escaped}']")
+    return "$" + "".join(parts)
+
+
+def field(v: Column, *names: str) -> Column:
+    """A nested field of an object variant by exact names; SQL NULL when absent."""
+    return F.variant_get(v, path(*names), "variant")
+
+
+def kind_at(v: Column, *names: str) -> Column:
+    """Shape of the value at a path: object, absent, null or other.
+
+    The object test casts to an empty struct, which reads only the value's header;
+    it avoids copying or walking a whole document.
+    """
+    p = path(*names)
+    value = F.variant_get(v, p, "variant")
+    return (F.when(F.try_variant_get(v, p, "struct<>").isNotNull(), F.lit("object"))
+            .when(value.isNull(), F.lit("absent"))
+            .when(F.is_variant_null(value), F.lit("null"))
+            .otherwise(F.lit("other")))
 
 
 def type_name(v: Column) -> Column:
@@ -81,7 +103,7 @@ def json_type(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(type_name(v).startswith("OBJECT"), F.lit(False))
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def is_null_or_absent(v: Column) -> Column:

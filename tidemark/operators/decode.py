@@ -1,7 +1,9 @@
 """Decode, validate and project log messages into typed change records.
 
-All steps are column expressions over one VARIANT parse of each message, so a
-whole log is processed in one scan stage with no shuffle and no Python.
+All steps are column expressions over one VARIANT parse of each message (kept in
+the ``_env`` column), so a whole log is processed in one scan stage with no
+shuffle and no Python. Fields are read by path from the parsed envelope; whole
+documents are copied out only when a job returns them as JSON.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
-from tidemark.functions.columns import with_evaluated
+from tidemark.functions.columns import spread, with_evaluated
 from tidemark.functions.timestamps import cluster_time_to_timestamp, rfc3339_to_timestamp
 from tidemark.mapping import PLAYERS, TableMapping
 
@@ -19,6 +21,10 @@ UINT32_MAX = 2 ** 32 - 1
 REASONS = ("invalid_envelope", "missing_event_id", "missing_operation_type",
            "no_document", "invalid_document")
 
+def env() -> Column:
+    """The parsed envelope column added by :func:`decode_envelopes`."""
+    return F.col("_env")
+
 
 def _string_or_null(v: Column) -> Column:
     t = J.type_name(v)
@@ -30,69 +36,92 @@ def _uint32(v: Column) -> Column:
 
 
 def decode_envelopes(log: DataFrame) -> DataFrame:
-    """Add the envelope's fields to each message, as VARIANT documents.
+    """Add the envelope's fields to each message.
 
     Adds ``decoded`` and, when decoded, ``event_id``, ``operation_type``,
-    ``database``, ``collection``, ``cluster_t``, ``cluster_i``, ``document_key_v``
-    and ``full_document_v`` (VARIANT; SQL NULL when absent, variant null for JSON
-    null). A message decodes when its value is a JSON object without repeated
-    names whose id and operation are strings (or null or absent) and whose cluster
-    time, when given, holds integer T and I within 32 unsigned bits.
+    ``database``, ``collection``, ``cluster_t``, ``cluster_i``, plus the shapes
+    ``document_key_kind`` and ``full_document_kind`` (object, absent, null or
+    other) and the parsed envelope ``_env``. A message decodes when its value is
+    a JSON object without repeated names whose id and operation are strings (or
+    null or absent) and whose cluster time, when given, holds integer T and I
+    within 32 unsigned bits.
     """
-    text = J.decode_utf8(F.col("value"))
-    env = F.col("_env")
-    cluster = J.field(env, "cluster_time")
-    namespace = J.field(env, "namespace")
+    parsed = with_evaluated(spread(log), {"_text": J.decode_utf8(F.col("value"))})
+    parsed = with_evaluated(parsed, {"_env": J.parse_text(F.col("_text"))})
+    cluster_kind = J.kind_at(env(), "cluster_time")
     decoded = (
-        env.isNotNull()
+        env().isNotNull()
         & (F.substring(F.ltrim(F.col("_text"), F.lit(" \t\r\n")), 1, 1) == "{")
-        & _string_or_null(J.field(env, "id"))
-        & _string_or_null(J.field(env, "operation_type"))
-        & (J.is_null_or_absent(cluster)
-           | (J.is_object(cluster) & _uint32(J.field(cluster, "T")) & _uint32(J.field(cluster, "I"))))
+        & _string_or_null(J.field(env(), "id"))
+        & _string_or_null(J.field(env(), "operation_type"))
+        & (cluster_kind.isin("absent", "null")
+           | ((cluster_kind == "object")
+              & _uint32(J.field(env(), "cluster_time", "T"))
+              & _uint32(J.field(env(), "cluster_time", "I"))))
     )
+    parsed = with_evaluated(parsed, {"decoded": F.coalesce(decoded, F.lit(False))}).drop("_text")
     keep = F.col("decoded")
-    parsed = with_evaluated(log, {"_text": text})
-    parsed = with_evaluated(parsed, {"_env": J.parse_text(F.col("_text"))})
-    out = (
-        parsed.withColumn("decoded", F.coalesce(decoded, F.lit(False)))
-        .withColumn("event_id", F.when(keep, J.string_value(J.field(env, "id"))))
-        .withColumn("operation_type", F.when(keep, J.string_value(J.field(env, "operation_type"))))
-        .withColumn("database", F.when(keep, J.string_value(J.field(namespace, "database"))))
-        .withColumn("collection", F.when(keep, J.string_value(J.field(namespace, "collection"))))
-        .withColumn("cluster_t", F.when(keep, F.try_variant_get(J.field(cluster, "T"), "$", "bigint")))
-        .withColumn("cluster_i", F.when(keep, F.try_variant_get(J.field(cluster, "I"), "$", "bigint")))
-        .withColumn("document_key_v", F.when(keep, J.field(env, "document_key")))
-        .withColumn("full_document_v", F.when(keep, J.field(env, "full_document")))
-        .drop("_text", "_env")
-    )
-    return out
+    return with_evaluated(parsed, {
+        "event_id": F.when(keep, J.string_value(J.field(env(), "id"))),
+        "operation_type": F.when(keep, J.string_value(J.field(env(), "operation_type"))),
+        "database": F.when(keep, J.string_value(J.field(env(), "namespace", "database"))),
+        "collection": F.when(keep, J.string_value(J.field(env(), "namespace", "collection"))),
+        "cluster_t": F.when(keep, F.try_variant_get(J.field(env(), "cluster_time", "T"), "$", "bigint")),
+        "cluster_i": F.when(keep, F.try_variant_get(J.field(env(), "cluster_time", "I"), "$", "bigint")),
+        "document_key_kind": F.when(keep, J.kind_at(env(), "document_key")),
+        "full_document_kind": F.when(keep, J.kind_at(env(), "full_document")),
+    })
 
 
-def select_payload(decoded: DataFrame) -> DataFrame:
-    """Choose the document that supplies the row.
+def document_json(name: str) -> Column:
+    """JSON text of an envelope document (``document_key`` or ``full_document``); NULL when absent or null."""
+    kind = F.col(f"{name}_kind")
+    return F.when(kind.isin("object", "other"), F.to_json(J.field(env(), name)))
+
+
+def select_payload(decoded: DataFrame, mapping: TableMapping = PLAYERS) -> DataFrame:
+    """Choose the document that supplies the row and read its mapped fields.
 
     ``payload_source`` is ``document_key`` for an exact ``delete`` or when the
     envelope has no ``full_document`` field, else ``full_document`` (also when it
-    is JSON null). ``payload_v`` is the chosen document, NULL when absent or JSON null.
+    is JSON null). ``payload_kind`` is that document's shape. Each mapped field of
+    the payload is added as a VARIANT column ``_f_<field>`` (NULL when absent).
     """
-    use_key = (F.col("operation_type") == "delete") | F.col("full_document_v").isNull()
-    chosen = F.when(use_key, F.col("document_key_v")).otherwise(F.col("full_document_v"))
-    return with_evaluated(decoded, {
+    use_key = (F.col("operation_type") == "delete") | (F.col("full_document_kind") == "absent")
+    chosen = with_evaluated(decoded, {
         "payload_source": F.when(F.col("decoded"), F.when(
             use_key, F.lit("document_key")).otherwise(F.lit("full_document"))),
-        "payload_v": F.when(~J.is_null_or_absent(chosen), chosen),
+        "payload_kind": F.when(use_key, F.col("document_key_kind")).otherwise(
+            F.col("full_document_kind")),
     })
-
-
-def field_problems(payload: Column, mapping: TableMapping = PLAYERS) -> Column:
+    from_key = F.col("payload_source") == "document_key"
+    names = [mapping.key_field] + [f.path for f in mapping.fields]
+    fields = {}
+    for name in dict.fromkeys(names):
+        fields[f"_f_{name}"] = F.when(
+            F.col("payload_kind") == "object",
+            F.when(from_key, J.field(env(), "document_key", name)).otherwise(
+                J.field(env(), "full_document", name)))
+    return with_evaluated(chosen, fields)
+
+
+def payload_json() -> Column:
+    """JSON text of the chosen payload; NULL when absent or JSON null."""
+    kind = F.col("payload_kind")
+    doc = F.when(F.col("payload_source") == "document_key", J.field(env(), "document_key")).otherwise(
+        J.field(env(), "full_document"))
+    return F.when(kind.isin("object", "other"), F.to_json(doc))
+
+
+def field_problems(mapping: TableMapping = PLAYERS) -> Column:
     """Array of (field, problem) structs for every mapped field that breaks its type.
 
     A payload that is not an object yields one entry, ``(payload)``/``other_type``.
+    Requires the columns added by :func:`select_payload`.
     """
     checks = []
     for name, kind in mapping.checked_fields:
-        v = J.field(payload, name)
+        v = F.col(f"_f_{name}")
         if kind == "string":
             problem = J.string_problem(v)
         elif kind == "int32":
@@ -103,21 +132,23 @@ def field_problems(payload: Column, mapping: TableMapping = PLAYERS) -> Column:
     per_field = F.filter(F.array(*checks), lambda s: s["problem"].isNotNull())
     not_object = F.array(F.struct(F.lit("(payload)").alias("field"),
                                   F.lit("other_type").alias("problem")))
-    return F.when(payload.isNull(), F.array()).when(~J.is_object(payload), not_object).otherwise(per_field)
+    kind = F.col("payload_kind")
+    return (F.when(kind == "object", per_field)
+            .when(kind == "other", not_object)
+            .otherwise(F.array().cast("array<struct<field:string,problem:string>>")))
 
 
 def validate(decoded: DataFrame, mapping: TableMapping = PLAYERS) -> DataFrame:
     """Add ``reject_reason``: the first rule a message breaks, checked in order, or NULL."""
-    with_payload = select_payload(decoded)
-    problems = field_problems(F.col("payload_v"), mapping)
+    with_payload = select_payload(decoded, mapping)
     reason = (
         F.when(~F.col("decoded"), F.lit("invalid_envelope"))
         .when(F.coalesce(F.col("event_id"), F.lit("")) == "", F.lit("missing_event_id"))
         .when(F.coalesce(F.col("operation_type"), F.lit("")) == "", F.lit("missing_operation_type"))
-        .when(F.col("payload_v").isNull(), F.lit("no_document"))
-        .when(F.size(problems) > 0, F.lit("invalid_document"))
+        .when(~F.col("payload_kind").isin("object", "other"), F.lit("no_document"))
+        .when(F.size(field_problems(mapping)) > 0, F.lit("invalid_document"))
     )
-    return with_payload.withColumn("reject_reason", reason)
+    return with_evaluated(with_payload, {"reject_reason": reason})
 
 
 def project_record(validated: DataFrame, mapping: TableMapping = PLAYERS) -> DataFrame:
@@ -129,8 +160,7 @@ def project_record(validated: DataFrame, mapping: TableMapping = PLAYERS) -> Dat
     ``cdc_operation`` (verbatim) and ``cdc_timestamp`` (cluster seconds), and
     ``cluster_t``/``cluster_i`` defaulted to 0.
     """
-    payload = F.col("payload_v")
-    doc_key = J.string_value(J.field(payload, mapping.key_field))
+    doc_key = J.string_value(F.col(f"_f_{mapping.key_field}"))
     cols = {
         "has_cluster_time": F.col("cluster_t").isNotNull(),
         "cluster_t": F.coalesce(F.col("cluster_t"), F.lit(0)).cast("long"),
@@ -139,7 +169,7 @@ def project_record(validated: DataFrame, mapping: TableMapping = PLAYERS) -> Dat
         mapping.key_column: F.when(F.coalesce(doc_key, F.lit("")) == "", F.col("event_id")).otherwise(doc_key),
     }
     for fm in mapping.fields:
-        v = J.field(payload, fm.path)
+        v = F.col(f"_f_{fm.path}")
         if fm.kind == "string":
             value = F.coalesce(J.string_value(v), F.lit(fm.default))
         elif fm.kind == "int32":
@@ -159,8 +189,8 @@ def envelope_columns(decoded: DataFrame) -> DataFrame:
     return decoded.select(
         "topic", "partition", "offset", "decoded", "event_id", "operation_type",
         "database", "collection", "cluster_t", "cluster_i",
-        J.to_json_text(F.col("document_key_v")).alias("document_key"),
-        J.to_json_text(F.col("full_document_v")).alias("full_document"),
+        document_json("document_key").alias("document_key"),
+        document_json("full_document").alias("full_document"),
     )
 
 

@@ -39,7 +39,7 @@ def payload_select(spark: SparkSession, folder: str) -> DataFrame:
     v = D.distinct_positions(v)
     return v.select("partition", "offset", "event_id",
                     F.col("payload_source").alias("source"),
-                    J.to_json_text(F.col("payload_v")).alias("payload"))
+                    D.payload_json().alias("payload"))
 
 
 def record_project(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,9 +67,9 @@ def rfc3339_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct time text of the players' documents, parsed leniently."""
     dec = D.decode_envelopes(D.players_messages(read_log(spark, folder))).where("decoded")
     texts = []
-    for doc in ("full_document_v", "document_key_v"):
+    for doc in ("full_document", "document_key"):
         for name in ("created_at", "updated_at"):
-            texts.append(J.string_value(J.field(F.col(doc), name)))
+            texts.append(J.string_value(J.field(D.env(), doc, name)))
     values = dec.select(F.explode(F.array(*texts)).alias("text")).where(F.col("text").isNotNull())
     return values.distinct().select("text", rfc3339_to_timestamp(F.col("text")).alias("parsed"))
 
