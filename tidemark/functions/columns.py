@@ -26,6 +26,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     and is left alone; a small file (a single Parquet row group) would otherwise be
     decoded by one task while the other cores idle.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

@@ -55,12 +55,13 @@ def normalize(changes: DataFrame) -> DataFrame:
     )
 
 
-def encode(normalized: DataFrame) -> DataFrame:
+def encode(normalized: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Serialize normalized changes as published envelopes (``event_id``, ``value``).
 
     Null values are written as JSON null; a missing namespace becomes empty
     strings and a missing cluster time ``{T: 0, I: 0}``. Documents are unwrapped
-    from extended JSON and embedded as JSON values, not strings.
+    from extended JSON and embedded as JSON values, not strings. Columns named in
+    ``keep`` are carried along.
     """
     def doc(c: str) -> Column:
         return F.try_parse_json(plain_json(F.col(c)))
@@ -75,7 +76,8 @@ def encode(normalized: DataFrame) -> DataFrame:
         F.struct(F.coalesce(F.col("cluster_t"), F.lit(0)).alias("T"),
                  F.coalesce(F.col("cluster_i"), F.lit(0)).alias("I")).alias("cluster_time"),
     )
-    return normalized.select("event_id", F.to_json(envelope, {"ignoreNullFields": "false"}).alias("value"))
+    return normalized.select("event_id", F.to_json(envelope, {"ignoreNullFields": "false"}).alias("value"),
+                             *keep)
 
 
 def to_messages(encoded: DataFrame, topic: str, key: str = "event_id") -> DataFrame:

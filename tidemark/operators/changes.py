@@ -35,6 +35,17 @@ def accepted_messages(log: DataFrame, mapping: TableMapping = PLAYERS) -> DataFr
 
 
 def accepted_changes(log: DataFrame, mapping: TableMapping = PLAYERS) -> DataFrame:
+    """One typed record per distinct event id of the topic's accepted messages."""
+    return dedupe_events(accepted_messages(log, mapping), mapping)
+
+
+def accepted_changes_from_validated(validated: DataFrame, mapping: TableMapping = PLAYERS) -> DataFrame:
+    """Accepted changes of already validated messages (as inside a micro-batch)."""
+    msgs = project_record(validated.where(F.col("reject_reason").isNull()), mapping)
+    return dedupe_events(msgs, mapping)
+
+
+def dedupe_events(msgs: DataFrame, mapping: TableMapping = PLAYERS) -> DataFrame:
     """One typed record per distinct event id of the accepted messages.
 
     Adds ``arrived_at`` (earliest log timestamp among the copies), ``arrival``
@@ -42,7 +53,6 @@ def accepted_changes(log: DataFrame, mapping: TableMapping = PLAYERS) -> DataFra
     copy's ``partition``/``offset``. The aggregation is partial before the
     shuffle, so repeated deliveries shrink map-side.
     """
-    msgs = accepted_messages(log, mapping)
     rec = record_columns(mapping)
     copy = F.struct(*[F.col(c) for c in rec if c != "event_id"], "partition", "offset")
     grouped = msgs.groupBy("event_id").agg(

@@ -20,6 +20,7 @@ def build_session(master: str | None = None, app: str = "tidemark",
     if master:
         builder = builder.master(master)
     settings = {
+        "spark.driver.memory": "8g",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
