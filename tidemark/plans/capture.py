@@ -32,8 +32,8 @@ def event_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def envelope_encode(spark: SparkSession, folder: str) -> DataFrame:
-    """The published JSON envelope of each normalized change."""
-    return C.encode(C.normalize(C.distinct_events(read_raw_changes(spark, folder))))
+    """The published JSON envelope of each normalized change, one per event id."""
+    return C.encode(C.normalize(C.distinct_events(read_raw_changes(spark, folder)))).dropDuplicates(["event_id"])
 
 
 def change_feed_resume(spark: SparkSession, folder: str, database: str = PLAYERS.database,

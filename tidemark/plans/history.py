@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.changes import accepted_changes, compact
 from tidemark.operators.sequences import with_neighbour, with_position
+from tidemark.session import materialize
 from tidemark.sources.tables import read_log
 
 ORDER = ["cluster_t", "cluster_i", "event_id"]
@@ -15,9 +16,12 @@ HOUR = "_hour"
 
 
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted changes with an hour bucket of the change order for hot-key splitting."""
+    """Accepted changes with an hour bucket of the change order for hot-key splitting.
+
+    Materialized once, as the ordered-history jobs read them in several branches.
+    """
     ch = accepted_changes(read_log(spark, folder))
-    return ch.withColumn(HOUR, F.floor(F.col("cluster_t") / 3600))
+    return materialize(ch.withColumn(HOUR, F.floor(F.col("cluster_t") / 3600)))
 
 
 def player_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +94,8 @@ def key_change_counts(spark: SparkSession, folder: str) -> DataFrame:
 def hot_key_topk(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k keys with the most changes and their share of all accepted changes."""
     from pyspark.sql import Window
-    counts = accepted_changes(read_log(spark, folder)).groupBy("id").agg(
-        F.count(F.lit(1)).alias("changes"))
+    counts = materialize(accepted_changes(read_log(spark, folder)).groupBy("id").agg(
+        F.count(F.lit(1)).alias("changes")))
     top = counts.orderBy(F.col("changes").desc(), F.col("id")).limit(k)
     total = counts.agg(F.sum("changes").alias("_total")).select(
         F.lit(None).cast("string").alias("id"), F.lit(None).cast("long").alias("changes"), "_total")

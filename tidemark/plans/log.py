@@ -9,6 +9,7 @@ from tidemark.mapping import PLAYERS
 from tidemark.operators import decode as D
 from tidemark.operators import positions as P
 from tidemark.operators.quarantine import quarantine_rows
+from tidemark.session import materialize
 from tidemark.sources.tables import read_log, read_raw_changes, read_table
 
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -51,7 +52,7 @@ def redelivery_dedup(spark: SparkSession, folder: str, topic: str = PLAYERS.topi
     Grouping by event id is a shuffle on a near-unique key, so it has no hot groups.
     """
     log = read_log(spark, folder).where(F.col("topic") == topic).dropDuplicates(["topic", "partition", "offset"])
-    dec = D.decode_envelopes(log)
+    dec = materialize(D.decode_envelopes(log).select(*LOG_COLUMNS, "decoded", "event_id"))
     with_id = dec.where(F.col("decoded") & (F.coalesce(F.col("event_id"), F.lit("")) != ""))
     without_id = dec.where(~(F.col("decoded") & (F.coalesce(F.col("event_id"), F.lit("")) != "")))
     first = with_id.groupBy("event_id").agg(
@@ -87,8 +88,8 @@ def consumption_reconcile(spark: SparkSession, folder: str, topic: str = PLAYERS
     """Per partition: consumed = accepted + rejected, and how many accepted were redeliveries."""
     log = read_log(spark, folder).where(F.col("topic") == topic)
     v = D.distinct_positions(D.validated_messages(log))
-    v = v.select("partition", "offset", "event_id", "decoded",
-                 F.col("reject_reason").isNull().alias("accepted"))
+    v = materialize(v.select("partition", "offset", "event_id", "decoded",
+                             F.col("reject_reason").isNull().alias("accepted")))
     with_id = v.where(F.col("decoded") & (F.coalesce(F.col("event_id"), F.lit("")) != ""))
     firsts = with_id.groupBy("event_id").agg(F.min(F.struct("partition", "offset")).alias("first_pos"))
     flagged = v.join(firsts, "event_id", "left").withColumn(

@@ -15,6 +15,7 @@ from tidemark.mapping import PLAYERS
 from tidemark.operators import decode as D
 from tidemark.operators.changes import accepted_changes, accepted_messages, compact
 from tidemark.operators.merge import classify_upserts, live_rows, tombstones, upsert_merge
+from tidemark.session import materialize
 from tidemark.sources.tables import read_log, read_table
 
 REPLICA_COLUMNS = PLAYERS.replica_columns
@@ -113,7 +114,7 @@ def live_replica_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each accepted change inserts a new replica row or updates one."""
-    changes = accepted_changes(read_log(spark, folder))
+    changes = materialize(accepted_changes(read_log(spark, folder)))
     return classify_upserts(changes, compact(changes), read_table(spark, folder, "replica_players"))
 
 

@@ -10,6 +10,7 @@ from tidemark.mapping import PLAYERS
 from tidemark.operators import decode as D
 from tidemark.operators.changes import accepted_changes, compact
 from tidemark.operators.merge import live_rows, upsert_merge
+from tidemark.session import materialize
 from tidemark.sources.tables import read_log, read_table
 
 REPLICA_COLUMNS = PLAYERS.replica_columns
@@ -51,7 +52,7 @@ def replication_lag_approx(spark: SparkSession, folder: str, accuracy: int = 10_
 
 def arrival_order_replica(spark: SparkSession, folder: str) -> DataFrame:
     """The replica as arrival order alone would build it, flagged where it differs from change order."""
-    ch = accepted_changes(read_log(spark, folder))
+    ch = materialize(accepted_changes(read_log(spark, folder)))
     by_arrival = compact(ch, order=F.col("arrival")).select(*REPLICA_COLUMNS)
     by_change = compact(ch).select(*REPLICA_COLUMNS)
     mutable = [c for c in REPLICA_COLUMNS if c not in ("id", "created_at")]
@@ -92,7 +93,8 @@ def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
     the matching work is bounded by each late change's delay.
     """
     from tidemark.operators.sequences import with_neighbour
-    ch = accepted_changes(read_log(spark, folder)).withColumn("_hour", F.floor(F.col("cluster_t") / 3600))
+    ch = materialize(accepted_changes(read_log(spark, folder)).withColumn(
+        "_hour", F.floor(F.col("cluster_t") / 3600)))
     order = ["cluster_t", "cluster_i", "event_id"]
     # Earliest arrival among strictly later changes of the key.
     w_in = Window.partitionBy("id", "_hour").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)

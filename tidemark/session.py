@@ -44,22 +44,43 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def work_dir(spark: SparkSession, name: str = "run") -> str:
-    """A fresh folder for one job run's state, under the cluster's shared checkpoint folder.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, or a private one on a local session.
 
-    The shared folder is read from ``spark.checkpoint.dir``. Only a local session with
-    no such setting gets a private folder of its own; a cluster session without it is
-    an error, because a machine-local folder is invisible to other executors.
+    A cluster session without the setting is an error, because a machine-local
+    folder is invisible to other executors.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        if base:
+            spark.sparkContext.setCheckpointDir(base)
     if not base:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir()
+    return base
+
+
+def materialize(df):
+    """Compute a DataFrame once for a job that reads it several times.
+
+    The rows are checkpointed to the shared checkpoint folder, which also cuts the
+    lineage: later stages read the written rows instead of re-running the scan and
+    the JSON decode per branch, and a lost executor does not force a recompute.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def work_dir(spark: SparkSession, name: str = "run") -> str:
+    """A fresh folder for one job run's state, under the cluster's shared checkpoint folder.
+
+    The shared folder is the session's checkpoint folder (see :func:`checkpoint_dir`).
+    """
+    base = checkpoint_dir(spark)
     path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
