@@ -81,3 +81,16 @@ def capture_backlog(spark: SparkSession, folder: str) -> DataFrame:
             .join(counts, "namespace", "left")
             .select("namespace", "saved_at", F.coalesce("pending", F.lit(0)).cast("long").alias("pending"),
                     "oldest_pending"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+CHANGE_FEED_SCAN_SQL = """
+SELECT * FROM raw_changes WHERE ns.db = 'game' AND ns.coll = 'players'
+"""
+
+NAMESPACE_VOLUME_SQL = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id) AS rn FROM raw_changes) WHERE rn = 1)
+SELECT ns.db AS db, ns.coll AS coll, CAST(make_timestamp(clusterTime.T * 1000000) AS DATE) AS day,
+       operationType, count(*) AS changes
+FROM d GROUP BY ALL
+"""

@@ -100,3 +100,43 @@ def consumption_reconcile(spark: SparkSession, folder: str, topic: str = PLAYERS
         F.count_if(~F.col("accepted")).alias("rejected"),
         F.count_if(F.coalesce("redelivered", F.lit(False))).alias("redelivered"))
     return out.withColumn("balanced", F.col("consumed") == F.col("accepted") + F.col("rejected"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+_LAST_COMMITS_SQL = """
+last_commits AS (
+  SELECT topic, "partition", committed_offset FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, "partition"
+                                 ORDER BY commit_time DESC, committed_offset DESC) AS rn
+    FROM offset_commits WHERE group_id = 'cdc-sync') WHERE rn = 1)
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM change_log),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nx FROM o)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nx - 1 AS gap_end, nx - "offset" - 1 AS missing
+FROM n WHERE nx > "offset" + 1
+"""
+
+CONSUMER_LAG_SQL = "WITH " + _LAST_COMMITS_SQL + """,
+pos AS (SELECT DISTINCT topic, "partition", "offset" FROM change_log),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset, min("offset") AS first_offset
+         FROM pos GROUP BY 1, 2),
+behind AS (SELECT p.topic, p."partition", count(*) AS n FROM pos p
+           LEFT JOIN last_commits c USING (topic, "partition")
+           WHERE c.committed_offset IS NULL OR p."offset" >= c.committed_offset GROUP BY 1, 2)
+SELECT e.topic, e."partition", e.end_offset, c.committed_offset,
+       e.end_offset - coalesce(c.committed_offset, e.first_offset) AS lag_offsets,
+       coalesce(b.n, 0) AS lag_messages
+FROM ends e LEFT JOIN last_commits c USING (topic, "partition")
+LEFT JOIN behind b USING (topic, "partition")
+"""
+
+LOG_CONSUME_SQL = "WITH " + _LAST_COMMITS_SQL + """,
+m AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY "partition", "offset") AS rn
+        FROM change_log WHERE topic = 'cdc.game.players') WHERE rn = 1)
+SELECT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp"
+FROM m LEFT JOIN last_commits c USING (topic, "partition")
+WHERE c.committed_offset IS NULL OR m."offset" >= c.committed_offset
+"""

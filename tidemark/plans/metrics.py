@@ -93,3 +93,37 @@ def approx_latency_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
         F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy).alias("p"))
     return per.select("instance", "hour", "n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"),
                       F.col("p")[2].alias("p99"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+WRITE_THROUGHPUT_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', flushed_at) AS minute,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE NOT ok) AS failed,
+       CAST(coalesce(sum(records) FILTER (WHERE ok), 0) AS BIGINT) AS ok_records,
+       coalesce(sum(records) FILTER (WHERE ok), 0) / 60.0 AS records_per_second
+FROM write_attempts
+GROUP BY 1
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+WITH bounds(le, bound) AS (VALUES ('0.005', 0.005), ('0.01', 0.01), ('0.025', 0.025), ('0.05', 0.05),
+       ('0.1', 0.1), ('0.25', 0.25), ('0.5', 0.5), ('1', 1.0), ('2.5', 2.5), ('5', 5.0), ('10', 10.0),
+       ('+Inf', 'inf'::DOUBLE)),
+ok AS (SELECT seconds FROM write_attempts WHERE ok)
+SELECT le,
+       (SELECT count(*) FROM ok WHERE seconds <= bound) AS cumulative_count,
+       (SELECT coalesce(sum(seconds), 0.0) FROM ok) AS sum_seconds
+FROM bounds
+"""
+
+COUNTER_SERIES_FROM_AUDIT_SQL = """
+SELECT attempt_id, instance, flushed_at,
+       CAST(sum(CASE WHEN ok THEN 1 ELSE 0 END) OVER w AS BIGINT) AS batch_writes,
+       CAST(sum(CASE WHEN ok THEN 0 ELSE 1 END) OVER w AS BIGINT) AS write_errors,
+       CAST(sum(CASE WHEN ok THEN records ELSE 0 END) OVER w AS BIGINT) AS records_written,
+       sum(CASE WHEN ok THEN seconds ELSE 0.0 END) OVER w AS latency_sum
+FROM write_attempts
+WINDOW w AS (PARTITION BY instance ORDER BY flushed_at, attempt_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
