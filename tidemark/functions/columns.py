@@ -30,6 +30,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
         return df
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)

@@ -54,18 +54,17 @@ class CaptureStream:
         return C.encode(C.normalize(changes.drop("event_id")), keep=("cluster_t", "cluster_i"))
 
     def publish_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            C.to_messages(batch, self.mapping.topic).write.mode("overwrite").parquet(
-                f"{self.folder('log')}/{batch_id:012d}")
-            order = F.struct("cluster_t", "cluster_i", "event_id")
-            last = batch.agg(F.max_by("event_id", order).alias("token"))
-            (last.where(F.col("token").isNotNull())
-             .select(F.lit(self.mapping.namespace).alias("namespace"), "token",
-                     F.current_timestamp().alias("saved_at"))
-             .write.mode("overwrite").parquet(f"{self.folder('token_saves')}/{batch_id:012d}"))
-        finally:
-            batch.unpersist()
+        staged = f"{self.folder('staging')}/{batch_id:012d}"
+        batch.write.mode("overwrite").parquet(staged)
+        batch = self.spark.read.parquet(staged)
+        C.to_messages(batch, self.mapping.topic).write.mode("overwrite").parquet(
+            f"{self.folder('log')}/{batch_id:012d}")
+        order = F.struct("cluster_t", "cluster_i", "event_id")
+        last = batch.agg(F.max_by("event_id", order).alias("token"))
+        (last.where(F.col("token").isNotNull())
+         .select(F.lit(self.mapping.namespace).alias("namespace"), "token",
+                 F.current_timestamp().alias("saved_at"))
+         .write.mode("overwrite").parquet(f"{self.folder('token_saves')}/{batch_id:012d}"))
 
     def start(self, feed: DataFrame, saved: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = (self.envelopes(feed, saved).writeStream.foreachBatch(self.publish_batch)
