@@ -163,10 +163,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             .drop("_rank", "from_rank", "to_rank", "first_bin", "each", "base"))
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+def pack_documents(docs: DataFrame) -> DataFrame:
     """Where every piece of every document stands in the training sequences, with a checksum of its ids."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
     pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = scratch_table(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
                            "pieces")
     return pack_pieces(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The packing of the whole documents table."""
+    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
