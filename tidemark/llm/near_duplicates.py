@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,19 +92,23 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = scratch_table(members.join(shared, "band"), "band-members")
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        registers = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(len(rows), -1)
-        sizes = rows["n_shingles"].to_numpy()
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, sizes = rows["set_id"].to_pylist(), rows["n_shingles"].to_numpy()
+        registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(len(ids), -1)
         close = minhash.similarity(_agreeing(registers)) >= PERCENT / 100 - MARGIN
         close &= 100 * np.minimum(sizes[:, None], sizes) >= PERCENT * np.maximum(sizes[:, None], sizes)
         np.fill_diagonal(close, False)
-        found = pd.DataFrame({"set_id": rows["set_id"], "root": _roots(close)})[close.any(1)]
-        groups = [(minhash.digest(np.sort(np.array(ids.tolist(), "S16"))), i) for _, ids in found.groupby("root")["set_id"]
-                  for i in ids]
-        return pd.DataFrame(groups, columns=["group_id", "set_id"])
+        groups = defaultdict(list)
+        if close.any():
+            roots = _roots(close)
+            for at in np.flatnonzero(close.any(1)):
+                groups[roots[at]].append(ids[at])
+        named = [(xxhash.xxh3_128_digest(b"".join(sorted(group))), i) for group in groups.values() for i in group]
+        return pa.table({"group_id": pa.array([n for n, _ in named], pa.binary()),
+                         "set_id": pa.array([i for _, i in named], pa.binary())})
 
     dealt = _dealt(members, "band").join(sets, "set_id")
-    return dealt.groupBy("band", "pair").applyInPandas(compare, "group_id binary, set_id binary").distinct()
+    return dealt.groupBy("band", "pair").applyInArrow(compare, "group_id binary, set_id binary").distinct()
 
 
 def confirmed_links(groups: DataFrame, texts: DataFrame) -> DataFrame:
