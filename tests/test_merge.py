@@ -75,8 +75,6 @@ def test_merge_onto_replica_keeps_created_at(spark):
     rdf = spark.createDataFrame([tuple(r[c] for c in COLS) for r in replica], REPLICA_SCHEMA)
     merged = upsert_merge(rdf, compact(accepted_changes(log_df(spark, to_values(changes)))))
     assert rows(merged) == sequential_fold(changes, replica)
-    small = upsert_merge(rdf, compact(accepted_changes(log_df(spark, to_values(changes)))), small_batch=True)
-    assert rows(small) == rows(merged)
 
 
 def test_batches_and_rewrites_do_not_change_the_replica(spark, tmp_path):

@@ -19,21 +19,15 @@ def with_evaluated(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(packed))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+TASKS_SETTING = "spark.tidemark.decodeTasks"
 
-    Message decoding is CPU-bound per row. A large log arrives in many scan splits
-    and is left alone; a small file (a single Parquet row group) would otherwise be
-    decoded by one task while the other cores idle.
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out to as many tasks as the session setting ``spark.tidemark.decodeTasks`` says.
+
+    Decoding messages is bound by the CPU. A log in many files or row groups is read by many
+    tasks anyway and needs no setting. One in a single row group is read by one task; with the
+    setting, its raw messages are first dealt out evenly. Results do not depend on it.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target)
+    tasks = df.sparkSession.conf.get(TASKS_SETTING, None)
+    return df.repartition(int(tasks)) if tasks and not df.isStreaming else df

@@ -37,4 +37,4 @@ def token_cluster_time(token: Column) -> tuple[Column, Column]:
 
 def usable_token(token: Column) -> Column:
     """A saved token can be resumed from when it holds at least 18 hex digits starting '82'."""
-    return F.coalesce(token.rlike(r"^82[0-9A-Fa-f]{16}[0-9A-Fa-f]*$"), F.lit(False))
+    return F.coalesce(token.rlike(r"^82[0-9A-Fa-f]{16}[0-9A-Fa-f]*\z"), F.lit(False))

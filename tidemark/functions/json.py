@@ -20,25 +20,27 @@ INT64_MIN, INT64_MAX = -(2 ** 63), 2 ** 63 - 1
 def parse_text(text: Column) -> Column:
     """Parse JSON text to VARIANT; NULL for invalid JSON, repeated names or trailing text.
 
-    The variant parser stops after the first complete value, so text that does not
-    end where the value ends is rejected here.
+    The variant parser stops after the first complete value. The text is therefore
+    parsed as the first of two array elements, the second being a hash of the text:
+    only a text that is one whole value leaves exactly these two.
     """
-    trimmed = F.trim(text, F.lit(" \t\r\n"))
-    parsed = F.try_parse_json(text)
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    well_ended = (
-        ((first == "{") & (last == "}"))
-        | ((first == "[") & (last == "]"))
-        | ((first == '"') & (last == '"'))
-        | (~first.isin("{", "[", '"'))
-    )
-    return F.when(well_ended, parsed)
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+
+
+# Sequences of bytes that are valid UTF-8, written with one character for each byte.
+_VALID_UTF8 = (r"(?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+               r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}"
+               r"|\xF4[\x80-\x8F][\x80-\xBF]{2})")
 
 
 def decode_utf8(raw: Column) -> Column:
     """Binary message bytes as text, each invalid UTF-8 byte replaced by U+FFFD."""
-    return F.make_valid_utf8(raw.cast("string"))
+    text = raw.cast("string")
+    mended = F.regexp_replace(F.decode(raw, "ISO-8859-1"), rf"(?s)\G({_VALID_UTF8}*+)[\x80-\xFF]", "$1\u00ef\u00bf\u00bd")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(mended, "ISO-8859-1").cast("string"))
 
 
 def path(*names: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # numeric offset. Groups: year, month, day, hour, minute, second, fraction, zone.
 RFC3339_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?"
-    r"(Z|[+-]\d{2}:\d{2})$"
+    r"(Z|[+-]\d{2}:\d{2})\z"
 )
 
 # The zero instant that a parser without a null value writes for "no time".

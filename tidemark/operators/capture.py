@@ -60,24 +60,27 @@ def encode(normalized: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Null values are written as JSON null; a missing namespace becomes empty
     strings and a missing cluster time ``{T: 0, I: 0}``. Documents are unwrapped
-    from extended JSON and embedded as JSON values, not strings. Columns named in
+    from extended JSON and embedded as they are written, so numbers keep their
+    digits and form. A document that is not JSON becomes null. Columns named in
     ``keep`` are carried along.
     """
     def doc(c: str) -> Column:
-        return F.try_parse_json(plain_json(F.col(c)))
-
-    envelope = F.struct(
-        F.col("event_id").alias("id"),
-        F.col("operation_type").alias("operation_type"),
-        F.struct(F.coalesce(F.col("database"), F.lit("")).alias("database"),
-                 F.coalesce(F.col("collection"), F.lit("")).alias("collection")).alias("namespace"),
-        doc("document_key").alias("document_key"),
-        doc("full_document").alias("full_document"),
-        F.struct(F.coalesce(F.col("cluster_t"), F.lit(0)).alias("T"),
-                 F.coalesce(F.col("cluster_i"), F.lit(0)).alias("I")).alias("cluster_time"),
-    )
-    return normalized.select("event_id", F.to_json(envelope, {"ignoreNullFields": "false"}).alias("value"),
-                             *keep)
+        return F.coalesce(F.when(F.get_json_object(c, "$").isNotNull(), plain_json(F.col(c))), F.lit("null"))
+
+    def text(c: Column) -> Column:
+        return F.coalesce(F.regexp_extract(F.to_json(F.struct(c.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1), F.lit("null"))
+
+    def value(c: str, default: str | None = None) -> Column:
+        given = text(F.coalesce(F.col(c), F.lit(default)) if default is not None else F.col(c))
+        return F.when(given == "", F.lit("null")).otherwise(given)
+
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("string")
+    envelope = F.concat(
+        F.lit('{"id":'), value("event_id"), F.lit(',"operation_type":'), value("operation_type"),
+        F.lit(',"namespace":{"database":'), value("database", ""), F.lit(',"collection":'), value("collection", ""),
+        F.lit('},"document_key":'), doc("document_key"), F.lit(',"full_document":'), doc("full_document"),
+        F.lit(',"cluster_time":{"T":'), number("cluster_t"), F.lit(',"I":'), number("cluster_i"), F.lit("}}"))
+    return normalized.select("event_id", envelope.alias("value"), *keep)
 
 
 def to_messages(encoded: DataFrame, topic: str, key: str = "event_id") -> DataFrame:

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from tidemark.mapping import PLAYERS
 from tidemark.operators import capture as C
+from tidemark.operators.changes import compact, dedupe_events, record_columns
+from tidemark.operators.decode import project_record, validated_messages
+from tidemark.operators.merge import upsert_merge
+from tidemark.operators.quarantine import quarantine_from_validated
+from tidemark.session import scratch_table
 from tidemark.sources.tables import read_raw_changes, read_table
 
 RAW_COLUMNS = ["_id", "operationType", "clusterTime", "wallTime", "ns", "documentKey",
@@ -51,6 +56,24 @@ def log_publish(spark: SparkSession, folder: str) -> DataFrame:
     return C.to_messages(encoded, PLAYERS.topic)
 
 
+def source_to_replica(spark: SparkSession, folder: str) -> DataFrame:
+    """The prior replica with the feed's players changes merged in, without a log in between.
+
+    Every change becomes an envelope and is validated like a message. Rejected ones are
+    written to a quarantine table and the merged replica to a table of its own, both under
+    the session's checkpoint folder.
+    """
+    changes = C.in_namespace(read_raw_changes(spark, folder), PLAYERS.database, PLAYERS.collection)
+    messages = C.to_messages(C.encode(C.normalize(C.distinct_events(changes))), PLAYERS.topic).select(
+        "*", F.lit(0).alias("partition"), F.xxhash64("key").alias("offset"), F.current_timestamp().alias("timestamp"))
+    projected = project_record(validated_messages(messages))
+    kept = ["topic", "partition", "offset", "timestamp", "value", "reject_reason", *record_columns()]
+    validated = scratch_table(projected.select(*kept), "validated")
+    scratch_table(quarantine_from_validated(validated), "quarantine")
+    compacted = compact(dedupe_events(validated.where(F.col("reject_reason").isNull())))
+    return scratch_table(upsert_merge(read_table(spark, folder, "replica_players"), compacted), "replica")
+
+
 def post_image_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each players update with the source document as it is now, if it still exists."""
     changes = C.in_namespace(read_raw_changes(spark, folder), PLAYERS.database, PLAYERS.collection)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sinks.files import is_folder
+
 # The message log as a Kafka source exposes it (minus headers).
 LOG_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -74,3 +76,18 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_raw_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_changes")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One table as a stream, with its explicit schema.
+
+    The table is a single file or a folder of part files, as for :func:`read_table`; files
+    that are added to the folder later are read too.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(folder, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -13,30 +13,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.mapping import PLAYERS, TableMapping
 from tidemark.operators import capture as C
-from tidemark.sinks.files import committed_folders
-from tidemark.sources.tables import RAW_CHANGE_SCHEMA
+from tidemark.sinks.files import committed_folders, remove
+from tidemark.sources.tables import stream_table
 
 
-def read_feed_stream(spark: SparkSession, folder: str, table: str = "raw_changes",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file-backed change feed as a stream, with the feed's explicit schema."""
-    reader = spark.readStream.schema(RAW_CHANGE_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file-backed change feed as a stream."""
+    return stream_table(spark, folder, "raw_changes", max_files_per_trigger)
 
 
 class CaptureStream:
     """Publish one collection's changes from a change feed to a log folder."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, mapping: TableMapping = PLAYERS,
-                 dedupe_watermark: str | None = None):
-        """``dedupe_watermark`` bounds the de-duplication state by cluster time (e.g. "1 hour");
-        without it every event id is remembered, which is exact at any delay."""
+    def __init__(self, spark: SparkSession, state_dir: str, mapping: TableMapping = PLAYERS):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.mapping = mapping
-        self.dedupe_watermark = dedupe_watermark
 
     def folder(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
@@ -45,12 +37,7 @@ class CaptureStream:
         """Encoded envelopes of the collection's changes after the saved position, once each."""
         m = self.mapping
         changes = C.after_saved_position(C.in_namespace(feed, m.database, m.collection), saved)
-        if self.dedupe_watermark:
-            changes = (changes.withColumn("_ct", F.timestamp_seconds("clusterTime.T"))
-                       .withWatermark("_ct", self.dedupe_watermark)
-                       .dropDuplicatesWithinWatermark(["event_id"]))
-        else:
-            changes = changes.dropDuplicates(["event_id"])
+        changes = changes.dropDuplicates(["event_id"])  # every id is remembered: exact at any delay
         return C.encode(C.normalize(changes.drop("event_id")), keep=("cluster_t", "cluster_i"))
 
     def publish_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,6 +52,7 @@ class CaptureStream:
          .select(F.lit(self.mapping.namespace).alias("namespace"), "token",
                  F.current_timestamp().alias("saved_at"))
          .write.mode("overwrite").parquet(f"{self.folder('token_saves')}/{batch_id:012d}"))
+        remove(self.spark, staged)
 
     def start(self, feed: DataFrame, saved: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = (self.envelopes(feed, saved).writeStream.foreachBatch(self.publish_batch)
