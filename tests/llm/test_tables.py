@@ -97,7 +97,11 @@ def test_mixed_documents_are_repeated_whole(spark):
                                  "doc_id long, text string, source string, copies int")
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert 12 <= mixed.count() <= 15 and max(Counter(r.doc_id for r in mixed.collect()).values()) == 2
+    # Of 540 words the mix takes 810: a is full at 6 texts, b has 300 words and c 150. The empty
+    # text is all of its source, which is full too.
+    taken = Counter(r.source for r in mixed.collect())
+    assert (taken["a"], taken["b"], taken[None]) == (6, 5, 2) and taken["c"] in (2, 3)
+    assert max(Counter(r.doc_id for r in mixed.collect()).values()) == 2
     assert mixing.mixed_documents(docs.limit(0)).collect() == []
 
 
