@@ -127,3 +127,25 @@ def test_classify_counts_new_keys(spark):
     merged = upsert_merge(rdf, compact(ch))
     assert labels.where(F.col("status") == "inserted").count() == merged.count() - 1
     assert labels.groupBy("id").agg(F.count_if(F.col("status") == "inserted").alias("n")).where("n > 1").count() == 0
+
+
+def test_folding_batches_changes_nothing(spark, tmp_path, monkeypatch):
+    from tidemark.sinks import files
+    from tidemark.sinks.replica_table import ReplicaTable
+
+    changes = make_changes(5, n=80)
+    table = ReplicaTable(spark, str(tmp_path / "replica"))
+    table.initialize(spark.createDataFrame([], REPLICA_SCHEMA))
+    values = to_values(changes)
+    batch = lambda begin, end: compact(accepted_changes(log_df(spark, values[begin:end], start=begin)))
+    assert table.fold() is None
+    table.commit_batch(0, batch(40, 80))  # newer changes first: a fold must still let older ones in
+    table.commit_batch(1, batch(20, 40))
+    assert table.fold() == 1 and table.fold() is None
+    table.commit_batch(2, batch(0, 20))
+    assert rows(table.read()) == sequential_fold(changes)
+    (tmp_path / "replica" / "folds" / "000000000002").mkdir()  # left by a fold that failed: no marker
+    assert rows(table.read()) == sequential_fold(changes)
+    assert table.fold() == 2
+    assert len(files.committed_folders(spark, str(tmp_path / "replica" / "folds"))) == 2
+    assert rows(table.read()) == sequential_fold(changes)
