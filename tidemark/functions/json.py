@@ -85,13 +85,27 @@ def _fits(v: Column, lo: int, hi: int) -> Column:
     return d.isNotNull() & (d >= F.lit(lo)) & (d <= F.lit(hi))
 
 
-def json_type(v: Column) -> Column:
+def form_unknown(v: Column) -> Column:
+    """Whether a number's parsed value no longer tells if it was written as an integer.
+
+    So it is for numbers of over 38 digits or with an exponent, and for whole decimals.
+    """
+    t = type_name(v)
+    return (t == "DOUBLE") | _decimal_scale_zero(t)
+
+
+def integer_text(text: Column) -> Column:
+    """Whether a number's text has neither fraction nor exponent."""
+    return F.coalesce(text.rlike(r"^-?[0-9]+\z"), F.lit(False))
+
+
+def json_type(v: Column, written: Column) -> Column:
     """JSON type of a value: string, integer, number, boolean, object, array or null.
 
-    ``integer`` is a number written without fraction or exponent. NULL when absent.
+    ``integer`` is a number written without fraction or exponent; ``written`` is the value's
+    text, which is looked at only where :func:`form_unknown` holds. NULL when absent.
     """
     t = type_name(v)
-    is_integer = (t == "BIGINT") | (_decimal_scale_zero(t) & ~_fits(v, INT64_MIN, INT64_MAX))
     return (
         F.when(v.isNull(), None)
         .when(t == "VOID", "null")
@@ -99,7 +113,7 @@ def json_type(v: Column) -> Column:
         .when(t == "BOOLEAN", "boolean")
         .when(t.startswith("OBJECT"), "object")
         .when(t.startswith("ARRAY"), "array")
-        .when(is_integer, "integer")
+        .when((t == "BIGINT") | (form_unknown(v) & integer_text(written)), "integer")
         .otherwise("number")
     )
 

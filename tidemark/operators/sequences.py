@@ -53,7 +53,7 @@ def with_position(df: DataFrame, keys: list[str], bucket: str, order_cols: list[
     offsets = counts.select(*keys, bucket, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
     numbered = df.withColumn(name, F.row_number().over(w))
     return numbered.join(offsets, keys + [bucket], "left").withColumn(
-        name, (F.col(name) + F.col("_before")).cast("int")).drop("_before")
+        name, F.col(name) + F.col("_before")).drop("_before")
 
 
 def with_running_sums(df: DataFrame, keys: list[str], bucket: str, order_cols: list[str],

@@ -32,7 +32,7 @@ def player_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     firsts = compact(ch).select("id", F.col("created_at").alias("_first_created_at"))
     out = ch.join(firsts, "id", "left")
     return out.select(
-        "id", "version", "event_id", F.col("cdc_timestamp").alias("valid_from"),
+        "id", F.col("version").cast("int"), "event_id", F.col("cdc_timestamp").alias("valid_from"),
         F.col("_next.cdc_timestamp").alias("valid_to"), F.col("_next").isNull().alias("is_current"),
         "username", "level", "score", F.col("_first_created_at").alias("created_at"),
         "updated_at", "cdc_operation")

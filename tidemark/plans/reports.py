@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
+from tidemark.functions.columns import with_evaluated
 from tidemark.mapping import PLAYERS
 from tidemark.operators import decode as D
-from tidemark.operators.changes import accepted_changes, compact
+from tidemark.operators.changes import accepted_changes, change_order, compact
+from tidemark.operators.lateness import exact_quantiles, late_changes
 from tidemark.operators.merge import live_rows, upsert_merge
-from tidemark.session import materialize
 from tidemark.sources.tables import read_log, read_table
 
 REPLICA_COLUMNS = PLAYERS.replica_columns
@@ -23,22 +24,9 @@ def _lags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replication_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact capture-to-log lag per hour of change time: nearest-rank p50 and p99, and the maximum.
-
-    Lags are ranked within each hour; an hour's changes are sorted by one task,
-    which bounds a task by one hour of changes.
-    """
-    lags = _lags(spark, folder)
-    w = Window.partitionBy("hour").orderBy("lag")
-    ranked = lags.withColumn("_rn", F.row_number().over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy("hour")))
-
-    def at(q: float) -> F.Column:
-        return F.max(F.when(F.col("_rn") == F.ceil(F.lit(q) * F.col("_n")), F.col("lag")))
-
-    return ranked.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("changes"), at(0.5).alias("lag_p50"), at(0.99).alias("lag_p99"),
-        F.max("lag").alias("lag_max"))
+    """Exact capture-to-log lag per hour of change time: nearest-rank p50 and p99, and the maximum."""
+    lags = exact_quantiles(_lags(spark, folder), "hour", "lag", {"lag_p50": 0.5, "lag_p99": 0.99})
+    return lags.select("hour", F.col("n").alias("changes"), "lag_p50", "lag_p99", F.col("greatest").alias("lag_max"))
 
 
 def replication_lag_approx(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
@@ -52,16 +40,12 @@ def replication_lag_approx(spark: SparkSession, folder: str, accuracy: int = 10_
 
 def arrival_order_replica(spark: SparkSession, folder: str) -> DataFrame:
     """The replica as arrival order alone would build it, flagged where it differs from change order."""
-    ch = materialize(accepted_changes(read_log(spark, folder)))
-    by_arrival = compact(ch, order=F.col("arrival")).select(*REPLICA_COLUMNS)
-    by_change = compact(ch).select(*REPLICA_COLUMNS)
-    mutable = [c for c in REPLICA_COLUMNS if c not in ("id", "created_at")]
-    joined = by_arrival.alias("a").join(by_change.alias("b"), "id")
-    differs = F.lit(False)
-    for c in mutable:
-        differs = differs | ~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-    return joined.select("id", *[F.col(f"a.{c}").alias(c) for c in REPLICA_COLUMNS if c != "id"],
-                         differs.alias("differs_from_backfill"))
+    last, first = F.struct(*PLAYERS.mutable_columns), F.struct(*sorted(PLAYERS.insert_only))
+    by_key = accepted_changes(read_log(spark, folder)).groupBy("id").agg(
+        F.max_by(last, "arrival").alias("l"), F.min_by(first, "arrival").alias("f"),
+        F.max_by(last, change_order()).alias("newest"))
+    values = [F.col(f"{'f' if c in PLAYERS.insert_only else 'l'}.{c}").alias(c) for c in REPLICA_COLUMNS if c != "id"]
+    return by_key.select("id", *values, (~F.col("l").eqNullSafe(F.col("newest"))).alias("differs_from_backfill"))
 
 
 def replica_source_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,59 +68,37 @@ def replica_source_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Changes that reached the log after a newer change of the same key.
-
-    A change is late when the earliest arrival among the key's later changes (a
-    suffix minimum, computed with per-hour windows and an hour-level carry) is
-    before its own arrival. Only late changes are then matched, by key and
-    arrival hour, against the changes that arrived while they were delayed, so
-    the matching work is bounded by each late change's delay.
-    """
-    from tidemark.operators.sequences import with_neighbour
-    ch = materialize(accepted_changes(read_log(spark, folder)).withColumn(
-        "_hour", F.floor(F.col("cluster_t") / 3600)))
-    order = ["cluster_t", "cluster_i", "event_id"]
-    # Earliest arrival among strictly later changes of the key.
-    w_in = Window.partitionBy("id", "_hour").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    per_hour = ch.groupBy("id", "_hour").agg(F.min("arrived_at").alias("_hmin"))
-    w_b = Window.partitionBy("id").orderBy("_hour").rowsBetween(1, Window.unboundedFollowing)
-    carry = per_hour.select("id", "_hour", F.min("_hmin").over(w_b).alias("_after"))
-    ch = ch.withColumn("_in", F.min("arrived_at").over(w_in)).join(carry, ["id", "_hour"], "left")
-    ch = ch.withColumn("_suffix_min", F.least("_in", "_after"))
-    late = ch.where(F.col("_suffix_min") < F.col("arrived_at"))
-    # Candidates: changes of the key that arrived in [suffix_min, arrived_at).
-    hours = F.sequence(F.date_trunc("hour", "_suffix_min"), F.date_trunc("hour", "arrived_at"),
-                       F.expr("interval 1 hour"))
-    probes = late.select("event_id", "id", "cdc_timestamp", "arrived_at", *[F.col(c).alias(f"l_{c}") for c in order],
-                         F.explode(hours).alias("_arr_hour"))
-    others = ch.select("id", F.col("arrived_at").alias("o_arrived"), *[F.col(c).alias(f"o_{c}") for c in order],
-                       F.date_trunc("hour", "arrived_at").alias("_arr_hour"))
-    m = probes.join(others, ["id", "_arr_hour"])
-    later = F.struct(*[F.col(f"o_{c}") for c in order]) > F.struct(*[F.col(f"l_{c}") for c in order])
-    m = m.where(later & (F.col("o_arrived") < F.col("arrived_at")))
-    out = m.groupBy("event_id", "id", "cdc_timestamp", "arrived_at").agg(
-        F.count(F.lit(1)).alias("overtaken_by"), F.min("o_arrived").alias("_first"))
-    return out.select("event_id", "id", "cdc_timestamp", "arrived_at", "overtaken_by",
-                      ((F.unix_micros("arrived_at") - F.unix_micros("_first")) / 1_000_000.0).alias("delay_seconds"))
+    """Changes that reached the log after a newer change of the same key."""
+    late = late_changes(accepted_changes(read_log(spark, folder)))
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("first_overtaker")) / 1_000_000.0
+    return late.select("event_id", "id", "cdc_timestamp", "arrived_at", "overtaken_by", delay.alias("delay_seconds"))
 
 
 def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level fields and JSON types found in the players' full documents."""
     log = D.distinct_positions(D.players_messages(read_log(spark, folder)))
     dec = D.decode_envelopes(log).where(F.col("decoded") & (F.col("full_document_kind") == "object"))
-    fields = dec.select(F.explode(F.map_entries(
-        F.variant_get(J.field(D.env(), "full_document"), "$", "map<string,variant>"))).alias("kv"))
-    return fields.groupBy(F.col("kv.key").alias("field"), J.json_type(F.col("kv.value")).alias("json_type")).agg(
-        F.count(F.lit(1)).alias("messages"))
+    entries = F.map_entries(F.variant_get(J.field(D.env(), "full_document"), "$", "map<string,variant>"))
+    dec = with_evaluated(dec.select("value", entries.alias("entries")), {"written": F.when(
+        F.exists("entries", lambda e: J.form_unknown(e["value"])),
+        F.from_json(F.get_json_object(J.decode_utf8(F.col("value")), "$.full_document"), "map<string,string>"))})
+    fields = dec.select("written", F.explode("entries").alias("kv"))
+    kind = J.json_type(F.col("kv.value"), F.col("written")[F.col("kv.key")])
+    return fields.groupBy(F.col("kv.key").alias("field"), kind.alias("json_type")).agg(F.count(F.lit(1)).alias("messages"))
 
 
 def invalid_field_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which mapped field failed, and how, for each invalid-document rejection."""
     log = D.distinct_positions(D.players_messages(read_log(spark, folder)))
     v = D.validate(D.decode_envelopes(log)).where(F.col("reject_reason") == "invalid_document")
-    problems = v.select(F.explode(D.field_problems()).alias("p"))
-    return problems.groupBy(F.col("p.field").alias("field"), F.col("p.problem").alias("problem")).agg(
-        F.count(F.lit(1)).alias("messages"))
+    found = v.select("value", "payload_source", F.explode(D.field_problems()).alias("p"))
+    # Of very long numbers only the text tells whether they are integers.
+    places = F.coalesce(*[F.when((F.col("payload_source") == source) & (F.col("p.field") == name),
+                                 F.get_json_object(J.decode_utf8(F.col("value")), J.path(source, name)))
+                          for source in ("document_key", "full_document") for name, _ in PLAYERS.checked_fields])
+    problem = F.when(F.col("p.problem").isin("fraction", "out_of_range"), F.when(
+        J.integer_text(places), "out_of_range").otherwise("fraction")).otherwise(F.col("p.problem"))
+    return found.groupBy(F.col("p.field").alias("field"), problem.alias("problem")).agg(F.count(F.lit(1)).alias("messages"))
 
 
 def replica_by_batches(spark: SparkSession, folder: str) -> DataFrame:
