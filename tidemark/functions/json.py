@@ -149,6 +149,12 @@ def integer_problem(v: Column, lo: int, hi: int) -> Column:
     )
 
 
+def quoted_integer(v: Column) -> Column:
+    """The 64-bit integer that a JSON string holds, written exactly as a JSON integer; else NULL."""
+    text = string_value(v)
+    return F.when(text.rlike(r"^-?(?:0|[1-9][0-9]*)\z"), text.try_cast("bigint"))
+
+
 def string_problem(v: Column) -> Column:
     """``not_string`` when a present, non-null value is not a JSON string."""
     return F.when(~is_null_or_absent(v) & (type_name(v) != "STRING"), "not_string")

@@ -7,14 +7,14 @@ document path, type and default, and which columns are written only once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
 class FieldMapping:
     column: str
     path: str
-    kind: str  # "string", "int32", "int64" or "timestamp"
+    kind: str  # "string", "int32", "int64", "quotable_int64" (maybe written as a string) or "timestamp"
     default: object = None
 
 
@@ -72,3 +72,7 @@ PLAYERS = TableMapping(
     ),
     insert_only=frozenset({"created_at"}),
 )
+
+# The same table with levels of 64 bits that may come quoted.
+PLAYERS_WIDE_LEVEL = replace(PLAYERS, fields=tuple(
+    replace(f, kind="quotable_int64") if f.column == "level" else f for f in PLAYERS.fields))

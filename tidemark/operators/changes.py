@@ -19,7 +19,8 @@ ORDER_FIELDS = ("cluster_t", "cluster_i", "event_id")
 
 
 def change_order(prefix: str = "") -> Column:
-    return F.struct(*[F.col(prefix + c).alias(c) for c in ORDER_FIELDS])
+    """A change's place among its key's changes; differing copies of one event count by log position."""
+    return F.struct(*[F.col(prefix + c).alias(c) for c in (*ORDER_FIELDS, "partition", "offset")])
 
 
 def record_columns(mapping: TableMapping = PLAYERS) -> list[str]:
@@ -39,22 +40,28 @@ def accepted_changes(log: DataFrame, mapping: TableMapping = PLAYERS) -> DataFra
     return dedupe_events(accepted_messages(log, mapping), mapping)
 
 
-def accepted_changes_from_validated(validated: DataFrame, mapping: TableMapping = PLAYERS) -> DataFrame:
-    """Accepted changes of already validated messages (as inside a micro-batch)."""
-    msgs = project_record(validated.where(F.col("reject_reason").isNull()), mapping)
-    return dedupe_events(msgs, mapping)
+def typed_messages(log: DataFrame, mapping: TableMapping = PLAYERS) -> DataFrame:
+    """Every message of the mapping's topic, validated and typed, as narrow rows.
+
+    For jobs that write the messages once and read them in several steps. Only rejected
+    messages keep their stored bytes, for the quarantine.
+    """
+    stored = F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value")
+    return project_record(validated_messages(log, mapping), mapping).select(
+        "topic", "partition", "offset", "timestamp", stored, "reject_reason", *record_columns(mapping))
 
 
-def dedupe_events(msgs: DataFrame, mapping: TableMapping = PLAYERS) -> DataFrame:
+def dedupe_events(msgs: DataFrame, mapping: TableMapping = PLAYERS, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed record per distinct event id of the accepted messages.
 
     Adds ``arrived_at`` (earliest log timestamp among the copies), ``arrival``
     (struct of timestamp, partition, offset of the earliest copy) and the chosen
     copy's ``partition``/``offset``. The aggregation is partial before the
-    shuffle, so repeated deliveries shrink map-side.
+    shuffle, so repeated deliveries shrink map-side. Columns named in ``keep`` are
+    carried along from the chosen copy.
     """
     rec = record_columns(mapping)
-    copy = F.struct(*[F.col(c) for c in rec if c != "event_id"], "partition", "offset")
+    copy = F.struct(*[F.col(c) for c in rec if c != "event_id"], "partition", "offset", *keep)
     grouped = msgs.groupBy("event_id").agg(
         F.max_by(copy, F.struct("partition", "offset")).alias("c"),
         F.min(F.struct("timestamp", "partition", "offset")).alias("arrival"),

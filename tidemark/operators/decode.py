@@ -128,6 +128,8 @@ def field_problems(mapping: TableMapping = PLAYERS) -> Column:
             problem = J.integer_problem(v, J.INT32_MIN, J.INT32_MAX)
         else:
             problem = J.integer_problem(v, J.INT64_MIN, J.INT64_MAX)
+        if kind == "quotable_int64":
+            problem = F.when(J.quoted_integer(v).isNull(), problem)
         checks.append(F.struct(F.lit(name).alias("field"), problem.alias("problem")))
     per_field = F.filter(F.array(*checks), lambda s: s["problem"].isNotNull())
     not_object = F.array(F.struct(F.lit("(payload)").alias("field"),
@@ -174,6 +176,8 @@ def project_record(validated: DataFrame, mapping: TableMapping = PLAYERS) -> Dat
             value = F.coalesce(J.string_value(v), F.lit(fm.default))
         elif fm.kind == "int32":
             value = F.coalesce(F.try_variant_get(v, "$", "int"), F.lit(fm.default)).cast("int")
+        elif fm.kind == "quotable_int64":
+            value = F.coalesce(J.quoted_integer(v), F.try_variant_get(v, "$", "bigint"), F.lit(fm.default)).cast("long")
         elif fm.kind == "int64":
             value = F.coalesce(F.try_variant_get(v, "$", "bigint"), F.lit(fm.default)).cast("long")
         else:

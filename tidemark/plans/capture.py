@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.event_ids import derive_event_id, document_id
 from tidemark.mapping import PLAYERS
 from tidemark.operators import capture as C
-from tidemark.operators.changes import compact, dedupe_events, record_columns
-from tidemark.operators.decode import project_record, validated_messages
+from tidemark.operators.changes import compact, dedupe_events, typed_messages
 from tidemark.operators.merge import upsert_merge
 from tidemark.operators.quarantine import quarantine_from_validated
 from tidemark.session import scratch_table
@@ -26,7 +26,6 @@ def change_feed_scan(spark: SparkSession, folder: str, database: str = PLAYERS.d
 
 def event_id_derive(spark: SparkSession, folder: str) -> DataFrame:
     """The string event id of each distinct raw change id."""
-    from tidemark.functions.event_ids import derive_event_id
     ids = read_raw_changes(spark, folder).select(F.col("_id").alias("raw_id")).distinct()
     return ids.select("raw_id", derive_event_id(F.col("raw_id")).alias("event_id"))
 
@@ -38,7 +37,7 @@ def event_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 def envelope_encode(spark: SparkSession, folder: str) -> DataFrame:
     """The published JSON envelope of each normalized change, one per event id."""
-    return C.encode(C.normalize(C.distinct_events(read_raw_changes(spark, folder)))).dropDuplicates(["event_id"])
+    return C.encode(C.normalize(read_raw_changes(spark, folder)).dropDuplicates(["event_id"]))
 
 
 def change_feed_resume(spark: SparkSession, folder: str, database: str = PLAYERS.database,
@@ -49,11 +48,14 @@ def change_feed_resume(spark: SparkSession, folder: str, database: str = PLAYERS
     return C.after_saved_position(changes, saved).select(*RAW_COLUMNS)
 
 
-def log_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """One log message per players change of the feed, keyed by event id."""
+def log_publish(spark: SparkSession, folder: str, key: str = "event_id") -> DataFrame:
+    """One log message per players change of the feed, written as a log table.
+
+    The message key is the event id or, with ``key="document_id"``, the changed document's id.
+    """
     changes = C.in_namespace(read_raw_changes(spark, folder), PLAYERS.database, PLAYERS.collection)
-    encoded = C.encode(C.normalize(C.distinct_events(changes))).dropDuplicates(["event_id"])
-    return C.to_messages(encoded, PLAYERS.topic)
+    events = C.normalize(changes).dropDuplicates(["event_id"]).withColumn("document_id", document_id(F.col("document_key")))
+    return scratch_table(C.to_messages(C.encode(events, keep=("document_id",)), PLAYERS.topic, key), "log")
 
 
 def source_to_replica(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,11 +66,9 @@ def source_to_replica(spark: SparkSession, folder: str) -> DataFrame:
     the session's checkpoint folder.
     """
     changes = C.in_namespace(read_raw_changes(spark, folder), PLAYERS.database, PLAYERS.collection)
-    messages = C.to_messages(C.encode(C.normalize(C.distinct_events(changes))), PLAYERS.topic).select(
+    messages = C.to_messages(C.encode(C.normalize(changes).dropDuplicates(["event_id"])), PLAYERS.topic).select(
         "*", F.lit(0).alias("partition"), F.xxhash64("key").alias("offset"), F.current_timestamp().alias("timestamp"))
-    projected = project_record(validated_messages(messages))
-    kept = ["topic", "partition", "offset", "timestamp", "value", "reject_reason", *record_columns()]
-    validated = scratch_table(projected.select(*kept), "validated")
+    validated = scratch_table(typed_messages(messages), "messages")
     scratch_table(quarantine_from_validated(validated), "quarantine")
     compacted = compact(dedupe_events(validated.where(F.col("reject_reason").isNull())))
     return scratch_table(upsert_merge(read_table(spark, folder, "replica_players"), compacted), "replica")

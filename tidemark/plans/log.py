@@ -9,7 +9,7 @@ from tidemark.mapping import PLAYERS
 from tidemark.operators import decode as D
 from tidemark.operators import positions as P
 from tidemark.operators.quarantine import quarantine_rows
-from tidemark.session import materialize
+from tidemark.session import scratch_table
 from tidemark.sources.tables import read_log, read_raw_changes, read_table
 
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -34,8 +34,8 @@ def offset_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def commit_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Progress table: next offset per log partition, last change id per namespace."""
-    return P.progress_table(read_log(spark, folder), read_raw_changes(spark, folder))
+    """Progress table, written for later resumes: next offset per log partition, last change id per namespace."""
+    return scratch_table(P.progress_table(read_log(spark, folder), read_raw_changes(spark, folder)), "progress")
 
 
 def _decoded_with_ids(spark: SparkSession, folder: str, topic: str | None) -> DataFrame:
@@ -49,15 +49,14 @@ def _decoded_with_ids(spark: SparkSession, folder: str, topic: str | None) -> Da
 def redelivery_dedup(spark: SparkSession, folder: str, topic: str = PLAYERS.topic) -> DataFrame:
     """The topic without redelivered or repeated messages: first delivery of each event kept.
 
-    Grouping by event id is a shuffle on a near-unique key, so it has no hot groups.
+    Messages group by event id, and those without one by their position, so no group is hot.
     """
-    log = read_log(spark, folder).where(F.col("topic") == topic).dropDuplicates(["topic", "partition", "offset"])
-    dec = materialize(D.decode_envelopes(log).select(*LOG_COLUMNS, "decoded", "event_id"))
-    with_id = dec.where(F.col("decoded") & (F.coalesce(F.col("event_id"), F.lit("")) != ""))
-    without_id = dec.where(~(F.col("decoded") & (F.coalesce(F.col("event_id"), F.lit("")) != "")))
-    first = with_id.groupBy("event_id").agg(
-        F.min_by(F.struct(*LOG_COLUMNS), F.struct("timestamp", "partition", "offset")).alias("m"))
-    return first.select("m.*").unionByName(without_id.select(*LOG_COLUMNS))
+    messages = D.decode_envelopes(read_log(spark, folder).where(F.col("topic") == topic))
+    named = F.col("decoded") & (F.coalesce(F.col("event_id"), F.lit("")) != "")
+    first = messages.select(*LOG_COLUMNS, F.when(named, F.col("event_id")).alias("event"),
+                            F.when(~named, F.struct("partition", "offset")).alias("position")).groupBy(
+        "event", "position").agg(F.min_by(F.struct(*LOG_COLUMNS), F.struct("timestamp", "partition", "offset")).alias("m"))
+    return first.select("m.*")
 
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +71,8 @@ def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected players-topic messages with their position, reason and original bytes."""
-    return quarantine_rows(read_log(spark, folder))
+    """Rejected players-topic messages with their position, reason and original bytes, written as a quarantine table."""
+    return scratch_table(quarantine_rows(read_log(spark, folder)), "quarantine")
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,17 +87,15 @@ def consumption_reconcile(spark: SparkSession, folder: str, topic: str = PLAYERS
     """Per partition: consumed = accepted + rejected, and how many accepted were redeliveries."""
     log = read_log(spark, folder).where(F.col("topic") == topic)
     v = D.distinct_positions(D.validated_messages(log))
-    v = materialize(v.select("partition", "offset", "event_id", "decoded",
-                             F.col("reject_reason").isNull().alias("accepted")))
+    v = scratch_table(v.select("partition", "offset", "event_id", "decoded",
+                               F.col("reject_reason").isNull().alias("accepted")), "messages")
     with_id = v.where(F.col("decoded") & (F.coalesce(F.col("event_id"), F.lit("")) != ""))
     firsts = with_id.groupBy("event_id").agg(F.min(F.struct("partition", "offset")).alias("first_pos"))
-    flagged = v.join(firsts, "event_id", "left").withColumn(
-        "redelivered", F.col("accepted") & (F.struct("partition", "offset") > F.col("first_pos")))
-    out = flagged.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("consumed"),
-        F.count_if("accepted").alias("accepted"),
-        F.count_if(~F.col("accepted")).alias("rejected"),
-        F.count_if(F.coalesce("redelivered", F.lit(False))).alias("redelivered"))
+    again = (with_id.join(firsts, "event_id").where(F.col("accepted") & (F.struct("partition", "offset") > F.col("first_pos")))
+             .groupBy("partition").agg(F.count(F.lit(1)).alias("redelivered")))
+    counts = v.groupBy("partition").agg(F.count(F.lit(1)).alias("consumed"), F.count_if("accepted").alias("accepted"),
+                                        F.count_if(~F.col("accepted")).alias("rejected"))
+    out = counts.join(again, "partition", "left").fillna(0, ["redelivered"])
     return out.withColumn("balanced", F.col("consumed") == F.col("accepted") + F.col("rejected"))
 
 

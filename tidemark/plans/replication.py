@@ -13,9 +13,11 @@ from tidemark.functions.timestamps import rfc3339_to_timestamp
 from tidemark.functions import json as J
 from tidemark.mapping import PLAYERS
 from tidemark.operators import decode as D
-from tidemark.operators.changes import accepted_changes, accepted_messages, compact
+from tidemark.operators.changes import accepted_changes, accepted_messages, compact, dedupe_events, typed_messages
 from tidemark.operators.merge import classify_upserts, live_rows, tombstones, upsert_merge
-from tidemark.session import materialize
+from tidemark.operators.positions import end_offsets
+from tidemark.operators.quarantine import quarantine_from_validated
+from tidemark.session import materialize, scratch_table
 from tidemark.sources.tables import read_log, read_table
 
 REPLICA_COLUMNS = PLAYERS.replica_columns
@@ -37,10 +39,9 @@ def payload_select(spark: SparkSession, folder: str) -> DataFrame:
     v = D.validated_messages(read_log(spark, folder))
     v = v.where(F.col("reject_reason").isNull()
                 | F.col("reject_reason").isin("no_document", "invalid_document"))
-    v = D.distinct_positions(v)
-    return v.select("partition", "offset", "event_id",
-                    F.col("payload_source").alias("source"),
-                    D.payload_json().alias("payload"))
+    payloads = v.select("partition", "offset", "event_id", F.col("payload_source").alias("source"),
+                        D.payload_json().alias("payload"))
+    return payloads.dropDuplicates(["partition", "offset"])
 
 
 def record_project(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,20 +76,21 @@ def rfc3339_parse(spark: SparkSession, folder: str) -> DataFrame:
     return values.distinct().select("text", rfc3339_to_timestamp(F.col("text")).alias("parsed"))
 
 
-def malformed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected players-topic messages with their position, reason and original bytes."""
-    from tidemark.operators.quarantine import quarantine_rows
-    return quarantine_rows(read_log(spark, folder))
-
-
 def changelog_compact(spark: SparkSession, folder: str) -> DataFrame:
     """Net effect per key of the players topic's accepted changes."""
     return compact(accepted_changes(read_log(spark, folder))).drop("first_order", "last_order")
 
 
 def replica_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """The replica rebuilt from nothing by replaying the whole players topic."""
-    return compact(accepted_changes(read_log(spark, folder))).select(*REPLICA_COLUMNS)
+    """The replica rebuilt from nothing by replaying the whole players topic.
+
+    Writes the rejected messages, the next offset of each partition and the replica, in that order.
+    """
+    messages = scratch_table(typed_messages(read_log(spark, folder)), "messages")
+    scratch_table(quarantine_from_validated(messages), "quarantine")
+    scratch_table(end_offsets(messages), "progress")
+    changes = dedupe_events(messages.where(F.col("reject_reason").isNull()))
+    return scratch_table(compact(changes).select(*REPLICA_COLUMNS), "replica")
 
 
 def merged_replica(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,8 +100,8 @@ def merged_replica(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_merge_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The prior replica with all compacted changes merged in."""
-    return merged_replica(spark, folder)
+    """The prior replica with all compacted changes merged in, written as a new replica table."""
+    return scratch_table(merged_replica(spark, folder), "replica")
 
 
 def soft_delete_apply(spark: SparkSession, folder: str) -> DataFrame:
