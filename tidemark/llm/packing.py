@@ -43,6 +43,21 @@ def byte_level_encoder(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _slower_encoder(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids of a text, with special strings read as special tokens."""
+    try:
+        return byte_level_encoder(path).encode(text, allowed_special="all")
+    except ValueError:  # its pattern gives up on a run of about a million spaces or line breaks
+        return _slower_encoder(path).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Tokenise whole texts and cut those above ``capacity``; returns doc_id, piece, start, length, ids.
 
@@ -53,11 +68,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     text is an empty one; repeated rows give pieces of their own.
     """
     def cut(batches):
-        encoder = byte_level_encoder(tokenizer)
         for batch in batches:
             rows = defaultdict(list)
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(text.as_py() or "", tokenizer), end_id], "<u4")
                 stop = (len(ids) - 1) % capacity + 1
                 start, piece = 0, 0
                 while start < len(ids):

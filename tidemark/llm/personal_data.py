@@ -29,6 +29,9 @@ MENTION = rf"(?<!{_WORD}){_TOKEN}(?:\x20{_TOKEN})*+"
 EDGES = "\"'`.,;:!?<>[]{}=*"
 CONTEXT = 64
 
+RUN, BLOCK = 256, 4096
+"""Matches, and code points, that are handled together in a text that has many."""
+
 PLAUSIBLE = {"email": r"@|\(at\)", "ip": r"[0-9a-fA-F]*[.:][0-9a-fA-F]*[.:][0-9a-fA-F]", "card": r"(?:[0-9][^0-9]?){12}",
              "phone": r"(?:[0-9][^0-9]{0,2}){6}"}
 """The least that a text found by its context must hold to be of a kind."""
@@ -38,13 +41,30 @@ MIN_VALUES, MIN_PRECISION = 5, 0.8
 """A context is trusted with so many known identifiers of a kind, and this share of all that it introduces."""
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """Every match as (start, stop, value, before); places count code points, ``before`` is the text since the last match."""
+    """Every match as (start, stop, value, before); places count code points, ``before`` is the text since the last match.
+
+    Places are running sums of lengths. They are taken over runs of :data:`RUN` matches and
+    then over the runs, so that a text with very many matches takes time in proportion to them.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)).alias("before"), found.alias("value"))
-    empty = F.lit([]).cast("array<struct<start:int,stop:int,value:string,before:string>>")
-    step = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("all")), lambda state, pair: _advance(state, pair))
-    return step["all"]
+    match = "struct<start:int,stop:int,value:string,before:string>"
+    nothing = lambda kind: F.struct(F.lit(0).alias("at"), F.lit([]).cast(f"array<{kind}>").alias("all"))
+    runs = _bound(pairs, lambda pairs: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(pairs) / RUN).cast("int")),
+        lambda n: F.aggregate(F.slice(pairs, n * RUN + 1, F.lit(RUN)), nothing(match), _advance)))
+    placed = F.aggregate(runs, nothing(f"struct<at:int,all:array<{match}>>"), lambda state, run: F.struct(
+        (state["at"] + run["at"]).alias("at"),
+        F.concat(state["all"], F.array(F.struct(state["at"].alias("at"), run["all"].alias("all")))).alias("all")))
+    return F.flatten(F.transform(placed["all"], lambda run: F.transform(run["all"], lambda m: F.struct(
+        (run["at"] + m["start"]).alias("start"), (run["at"] + m["stop"]).alias("stop"), m["value"].alias("value"),
+        m["before"].alias("before")))))
 
 
 def _advance(state: Column, pair: Column) -> Column:
@@ -55,6 +75,12 @@ def _advance(state: Column, pair: Column) -> Column:
     return F.struct(stop.alias("at"), F.concat(state["all"], F.array(match)).alias("all"))
 
 
+def _by_block(spans: Column, length: Column) -> Column:
+    """For each :data:`BLOCK` code points of a text, the spans that reach into them."""
+    return F.transform(F.sequence(F.lit(0), F.floor(length / BLOCK).cast("int")), lambda n: F.filter(
+        spans, lambda s: (s.start < (n + 1) * BLOCK) & (s.stop > n * BLOCK)))
+
+
 def _digits(value: Column) -> Column:
     return F.translate(value, " ().+-", "")
 
@@ -100,16 +126,21 @@ def _mentions(text: Column, spans: Column) -> Column:
     def mention(m: Column) -> Column:
         start = m.start + F.length(m.value) - F.length(F.ltrim(m.value, F.lit(EDGES)))
         value = F.btrim(m.value, F.lit(EDGES))
-        stop = start + F.length(value)
         words = F.slice(F.split(F.btrim(F.lower(m.before)), r"[\x20\x09-\x0D]+"), -2, 2)
         words = F.when(F.size(F.split(F.btrim(m.before), r"[\x20\x09-\x0D]+")) < 2, F.array(F.btrim(F.lower(m.before)))).otherwise(words)
-        known = F.filter(spans, lambda s: (s.start < stop) & (s.stop > start))
-        return F.struct(start.alias("start"), stop.alias("stop"), F.lower(value).alias("value"),
-                        F.array_distinct(F.array(F.array_join(words, " "), F.element_at(words, -1))).alias("contexts"),
-                        F.get(known, F.lit(0))["kind"].alias("kind"))
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("stop"), F.lower(value).alias("value"),
+                        F.array_distinct(F.array(F.array_join(words, " "), F.element_at(words, -1))).alias("contexts"))
+
+    def with_kind(m: Column, blocks: Column) -> Column:
+        first = F.floor(m.start / BLOCK).cast("int")
+        near = F.flatten(F.slice(blocks, first + 1, F.floor(m.stop / BLOCK).cast("int") - first + 1))
+        known = F.array_min(F.transform(F.filter(near, lambda s: (s.start < m.stop) & (s.stop > m.start)), lambda s: s.kind))
+        return F.struct(m.start.alias("start"), m.stop.alias("stop"), m.value.alias("value"), m.contexts.alias("contexts"),
+                        known.alias("kind"))
 
     found = F.when(text.rlike("[0-9@]"), F.transform(_matches(text, MENTION), mention))
-    return F.filter(F.coalesce(found, F.array()), lambda m: F.length(m.value) > 0)
+    found = F.filter(F.coalesce(found, F.array()), lambda m: F.length(m.value) > 0)
+    return _bound(_by_block(spans, F.length(text)), lambda blocks: F.transform(found, lambda m: with_kind(m, blocks)))
 
 
 def discovered_spans(mentions: DataFrame) -> DataFrame:
@@ -198,12 +229,20 @@ def _masked(text: Column, spans: Column) -> Column:
     """The text with ``[EMAIL]`` and the like for each span; of overlapping spans, the first names the gap."""
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.stop.alias("stop"), s.kind.alias("kind"))))
-    done = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), lambda done, s: F.struct(
-        F.greatest(done["at"], s.stop).alias("at"),
-        F.when(s.start < done["at"], done["text"]).otherwise(F.concat(
-            done["text"], F.substr(text, done["at"] + 1, s.start - done["at"]), F.get(names, s.kind))).alias("text")),
-        lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1)))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    blocks = _bound(ordered, lambda ordered: _by_block(ordered, F.length(text)))
+    parts = F.transform(blocks, lambda spans, n: F.struct(
+        F.substr(text, n * BLOCK + 1, F.lit(BLOCK)).alias("text"), (n * BLOCK).alias("begin"), spans.alias("spans")))
+
+    def mask(part: Column) -> Column:
+        # A span that began in an earlier block has its name there.
+        return F.aggregate(part["spans"], F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), lambda done, s: F.struct(
+            F.greatest(done["at"], s.stop - part["begin"]).alias("at"),
+            F.when(s.start - part["begin"] < done["at"], done["text"]).otherwise(F.concat(
+                done["text"], F.substr(part["text"], done["at"] + 1, s.start - part["begin"] - done["at"]),
+                F.get(names, s.kind))).alias("text")),
+            lambda done: F.concat(done["text"], F.substr(part["text"], done["at"] + 1)))
+
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(parts, mask), "")).otherwise(text)
 
 
 def masked_documents(docs: DataFrame) -> DataFrame:
