@@ -42,15 +42,18 @@ def with_neighbour(df: DataFrame, keys: list[str], bucket: str, order_cols: list
 
 
 def with_position(df: DataFrame, keys: list[str], bucket: str, order_cols: list[str],
-                  name: str) -> DataFrame:
+                  name: str, firsts: tuple[str, ...] = ()) -> DataFrame:
     """Add ``name``: the 1-based position of each row in its key's order.
 
-    Row numbers per (key, bucket) plus the running count of earlier buckets.
+    Row numbers per (key, bucket) plus the running count of earlier buckets. For each
+    column in ``firsts``, ``first_<column>`` is its value in the key's first row.
     """
     w = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c) for c in order_cols])
-    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
-    wb = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, bucket, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
+    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"), *[
+        F.min_by(c, _order_struct(order_cols)).alias(f"first_{c}") for c in firsts])
+    upto = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = counts.select(*keys, bucket, (F.sum("_n").over(upto) - F.col("_n")).alias("_before"),
+                            *[F.first(f"first_{c}").over(upto).alias(f"first_{c}") for c in firsts])
     numbered = df.withColumn(name, F.row_number().over(w))
     return numbered.join(offsets, keys + [bucket], "left").withColumn(
         name, F.col(name) + F.col("_before")).drop("_before")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.changes import accepted_changes, compact
+from tidemark.operators.changes import accepted_changes
 from tidemark.operators.sequences import with_neighbour, with_position
 from tidemark.session import materialize
 from tidemark.sources.tables import read_log
@@ -27,14 +27,12 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
 def player_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each replica row with its validity interval."""
     ch = _changes(spark, folder)
-    ch = with_position(ch, KEY, HOUR, ORDER, "version")
+    ch = with_position(ch, KEY, HOUR, ORDER, "version", firsts=("created_at",))
     ch = with_neighbour(ch, KEY, HOUR, ORDER, ["cdc_timestamp"], "next", "_next")
-    firsts = compact(ch).select("id", F.col("created_at").alias("_first_created_at"))
-    out = ch.join(firsts, "id", "left")
-    return out.select(
+    return ch.select(
         "id", F.col("version").cast("int"), "event_id", F.col("cdc_timestamp").alias("valid_from"),
         F.col("_next.cdc_timestamp").alias("valid_to"), F.col("_next").isNull().alias("is_current"),
-        "username", "level", "score", F.col("_first_created_at").alias("created_at"),
+        "username", "level", "score", F.col("first_created_at").alias("created_at"),
         "updated_at", "cdc_operation")
 
 
