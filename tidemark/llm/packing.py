@@ -177,14 +177,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             .drop("_rank", "from_rank", "to_rank", "first_bin", "each", "base"))
 
 
+def _document_pieces(docs: DataFrame) -> DataFrame:
+    return token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Where every piece of every document stands in the training sequences, with a checksum of its ids."""
-    pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    pieces = scratch_table(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
-                           "pieces")
-    return pack_pieces(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    """The training sequences: every piece of every document with its ids, sequence and offset there.
+
+    The ids of a sequence are those of its pieces in the order of ``offset``, which leave no gaps.
+    """
+    pieces = scratch_table(_document_pieces(docs), "pieces")
+    return pack_pieces(pieces).select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The packing of the whole documents table."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Where every piece of the documents table stands in the training sequences, with a checksum of its ids."""
+    pieces = _document_pieces(spark.read.parquet(f"{folder}/documents.parquet"))
+    pieces = scratch_table(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
+    return pack_pieces(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
