@@ -60,6 +60,16 @@ def test_texts_that_fit_the_vocabulary_badly_are_rejected(spark):
     assert quality.good_documents(docs.limit(0)).collect() == []
 
 
+def test_copies_of_a_text_do_not_shift_the_bands(spark):
+    rnd = random.Random(6)
+    common = "time people water little house small place every world still under great while after where".split()
+    texts = [" ".join(rnd.choices(common, k=rnd.randint(80, 100))) for _ in range(40)]
+    # Made-up junk, repeated more often than all other texts together.
+    junk = " ".join("".join(rnd.choices("xqzjkvw0123456789%&", k=9)) for _ in range(90))
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts + [junk] * 100)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in quality.good_documents(docs).collect()) == list(range(40))
+
+
 RULES = [("net", "/", "block"), ("example.net", "/en", "allow"), ("a.b.example.net", "", "block"), ("net", None, "allow"),
          ("example.net", "/en/deep/er", "block"), ("example.net", "/en/deep/er", "allow"), ("", "/x", "block")]
 

@@ -83,18 +83,21 @@ def measure(docs: DataFrame, keys: list[str], tokenizer: str) -> DataFrame:
     return docs.select("text", *keys).mapInArrow(run, f"{schema.replace(':', ' ').replace(',', ', ')}, {made}")
 
 
-def judge_quality(measured: DataFrame, language: str = "lang") -> DataFrame:
+def judge_quality(measured: DataFrame, language: str = "lang", text_hash: str = "_text") -> DataFrame:
     """Add base_failed and kept to measured texts.
 
     A text is kept if it has enough words, few enough of them in repeated windows, and a
     vocabulary fit inside the bands of its language. As the measures depend on length, each
     doubling of the number of words has bands of its own: the median over all its texts that
-    pass the first two rules, plus and minus :data:`SPREADS` spreads. Texts without a
+    pass the first two rules, plus and minus :data:`SPREADS` spreads. However many copies
+    a text has, it counts once there; copies are known by ``text_hash``. Texts without a
     language are one more language. ``measured`` is read twice: store it first.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     judged = measured.withColumns({"base_failed": failed, "_length": F.floor(F.log2(F.col("n_words") + 1.0))})
-    bands = judged.where(~failed).groupBy(F.col(language).alias("_language"), F.col("_length").alias("_words")).agg(
+    texts = judged.where(~failed).groupBy(F.col(language).alias("_language"), F.col("_length").alias("_words"), text_hash).agg(
+        *[F.first(m).alias(m) for m in LEAST_SPREAD])
+    bands = texts.groupBy("_language", "_words").agg(
         *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"_{m}") for m in LEAST_SPREAD])
     outside = F.lit(False)
     for m, least in LEAST_SPREAD.items():
@@ -112,8 +115,8 @@ def _tokenizer() -> str:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, fit and verdict for every document."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    measured = scratch_table(measure(docs, ["doc_id", "lang"], _tokenizer()), "quality")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("_text", F.xxhash64("text"))
+    measured = scratch_table(measure(docs, ["doc_id", "lang", "_text"], _tokenizer()), "quality")
     return judge_quality(measured).select("doc_id", *_COUNTS, "base_failed", "kept", *LEAST_SPREAD)
 
 
