@@ -8,8 +8,7 @@ import xxhash
 from tidemark.llm.words import window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
-BANDS, BAND_REGISTERS = 26, 5
-REGISTERS = BANDS * BAND_REGISTERS
+REGISTERS = 130
 ZERO_BITS, MANTISSA_BITS = 6, 10
 """A register is 16 bits: the leading zeros of the least hash, then the bits after its first one."""
 

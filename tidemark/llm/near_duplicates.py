@@ -15,11 +15,14 @@ from tidemark.llm import minhash
 from tidemark.llm.components import connected_components
 from tidemark.session import scratch_table
 
-PERCENT = 85
-"""Documents are linked if 100 * intersection >= 85 * union of their shingle sets."""
+PERCENT = 80
+"""Documents are linked if 100 * intersection >= 80 * union of their shingle sets, unless a caller asks otherwise."""
 
-MARGIN = 0.15
-"""Pairs estimated to be this much less similar are not confirmed: 4.8 standard errors of 130 registers."""
+MISSED = 1e-6
+"""The highest chance that two sets at the limit meet in no bucket."""
+
+ERRORS = 4.8
+"""Pairs estimated to be so many standard errors below the limit are not confirmed."""
 
 GROUP = 1024
 """Members of a bucket that one task compares at once; a larger bucket is compared part by part."""
@@ -43,6 +46,17 @@ def signatures(docs: DataFrame) -> DataFrame:
         sign, "doc_id long, text_hash long, n_shingles long, set_id binary, registers binary")
 
 
+def band_width(percent: int) -> int:
+    """The most registers a band can have for sets at the limit to meet with a chance of 1 - :data:`MISSED`.
+
+    Wider bands bring fewer unlike sets together. 85 % gives 26 bands of 5 registers, 80 % gives 32 of 4.
+    """
+    for width in range(minhash.REGISTERS, 0, -1):
+        if (1 - (percent / 100) ** width) ** (minhash.REGISTERS // width) <= MISSED:
+            return width
+    raise ValueError(f"{minhash.REGISTERS} registers cannot find sets that are {percent} % alike")
+
+
 def _dealt(members: DataFrame, key: str) -> DataFrame:
     """Cut buckets above :data:`GROUP` members into parts, and deal out every pair of parts.
 
@@ -77,17 +91,17 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         roots = least
 
 
-def candidate_groups(sets: DataFrame) -> DataFrame:
+def candidate_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Groups (group_id, set_id) of sets that may be linked, from set_id, n_shingles and registers.
 
-    Sets meet in a bucket for each band of registers in which they agree. Two sets at the
-    limit meet in none of the 26 buckets with a chance of 2.4e-7. A bucket's sets are then
-    compared by all registers and by size, and fall into groups whose members may be linked.
-    Equal groups from different buckets are one.
+    Sets meet in a bucket for each band of registers in which they agree, see
+    :func:`band_width`. A bucket's sets are then compared by all registers and by size, and
+    fall into groups whose members may be linked. Equal groups from different buckets are one.
     """
-    width = 2 * minhash.BAND_REGISTERS
-    bands = F.transform(F.sequence(F.lit(0), F.lit(minhash.BANDS - 1)), lambda band: F.xxhash64(
-        band, F.substring(F.col("registers"), band * width + 1, F.lit(width))))
+    limit, width = percent / 100, band_width(percent)
+    least = limit - ERRORS * (limit * (1 - limit) / minhash.REGISTERS) ** 0.5
+    bands = F.transform(F.sequence(F.lit(0), F.lit(minhash.REGISTERS // width - 1)), lambda band: F.xxhash64(
+        band, F.substring(F.col("registers"), band * 2 * width + 1, F.lit(2 * width))))
     members = sets.select("set_id", F.explode(bands).alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = scratch_table(members.join(shared, "band"), "band-members")
@@ -95,8 +109,8 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     def compare(rows: pa.Table) -> pa.Table:
         ids, sizes = rows["set_id"].to_pylist(), rows["n_shingles"].to_numpy()
         registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint16).reshape(len(ids), -1)
-        close = minhash.similarity(_agreeing(registers)) >= PERCENT / 100 - MARGIN
-        close &= 100 * np.minimum(sizes[:, None], sizes) >= PERCENT * np.maximum(sizes[:, None], sizes)
+        close = minhash.similarity(_agreeing(registers)) >= least
+        close &= 100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)
         np.fill_diagonal(close, False)
         groups = defaultdict(list)
         if close.any():
@@ -111,7 +125,7 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     return dealt.groupBy("band", "pair").applyInArrow(compare, "group_id binary, set_id binary").distinct()
 
 
-def confirmed_links(groups: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed_links(groups: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) that connect what is linked within each group, on full shingle sets.
 
     ``texts`` has a text for each set_id. A group gives fewer links than it has members.
@@ -134,7 +148,7 @@ def confirmed_links(groups: DataFrame, texts: DataFrame) -> DataFrame:
             has[owner[here], place[here] - begin] = 1
             shared += has @ has.T
         union = sizes[:, None] + sizes - shared.astype(np.int64)
-        linked = 100 * shared.astype(np.int64) >= PERCENT * union
+        linked = 100 * shared.astype(np.int64) >= percent * union
         roots = _roots(linked)
         ids = rows["set_id"].to_numpy()
         other = roots != np.arange(len(roots))
@@ -143,11 +157,11 @@ def confirmed_links(groups: DataFrame, texts: DataFrame) -> DataFrame:
     return groups.join(texts, "set_id").groupBy("group_id").applyInPandas(confirm, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """doc_id, text_hash, n_shingles, component_id and kept for every document.
 
     Documents are linked if their sets of distinct 5-word shingles, without regard to the
-    case of A-Z, have a Jaccard similarity of 0.85 or more; a component is what links
+    case of A-Z, have a Jaccard similarity of ``percent`` or more; a component is what links
     connect, and its id is its smallest doc_id. Documents with equal sets are one node. A
     null or wordless text is linked with nothing and is kept. ``kept`` marks the document
     with the component's id; repeated rows share a verdict, and where all ids are null,
@@ -158,13 +172,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"),
         F.min(F.struct("doc_id", "text_hash")).alias("holder"))
     sets = scratch_table(sets, "shingle-sets")
-    groups = scratch_table(candidate_groups(sets.drop("holder")), "candidate-groups")
+    groups = scratch_table(candidate_groups(sets.drop("holder"), percent), "candidate-groups")
 
     wanted = groups.select("set_id").distinct().join(sets, "set_id").select("set_id", "holder.*")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     held = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), F.col("text").cast("binary"))
     texts = wanted.join(held, same).select("set_id", "text").dropDuplicates(["set_id"])
-    roots = connected_components(confirmed_links(groups, texts))
+    roots = connected_components(confirmed_links(groups, texts, percent))
 
     rooted = signed.drop("registers").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
@@ -176,13 +190,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-duplicate component of every document, and the one document kept of each."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).drop("text_hash")
+    """The component of every document, by a similarity of 85 %, and the one document kept of each."""
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), percent=85).drop("text_hash")
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
+def distinct_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each near-duplicate component, with the columns of ``docs``."""
-    kept = near_duplicates(docs).where("kept").select(
+    kept = near_duplicates(docs, percent).where("kept").select(
         F.col("doc_id").alias("_id2"), F.col("text_hash").alias("_hash2")).distinct()
     keyed = docs.withColumns({"_id": F.col("doc_id"), "_hash": F.xxhash64("text")})
     rows = keyed.join(kept, F.col("_id").eqNullSafe(F.col("_id2")) & (F.col("_hash") == F.col("_hash2")))
