@@ -21,18 +21,24 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-_WORD, _DIGITLESS = r"[^\x20\x09-\x0D]", r"[^\x20\x09-\x0D0-9@]"
-_TOKEN = rf"{_DIGITLESS}*+[0-9@]{_WORD}*+"
-MENTION = rf"(?<!{_WORD}){_TOKEN}(?:\x20{_TOKEN})*+"
-"""Neighbouring words that each hold a digit or @: what an identifier may look like."""
-
-EDGES = "\"'`.,;:!?<>[]{}=*"
+GAP = "\uFFFC"
+"""Stands for each character of a strict match while the rest of a text is searched."""
+
+_BLANK = rf"\x20\x09-\x0D{GAP}"
+_WORD, _AT = rf"[^{_BLANK}]", r"\((?i:at)\)"
+_ADDRESS = (rf"(?:{_WORD}++\x20{_AT}\x20{_WORD}++"
+            rf"|[^{_BLANK}@(]*+(?:\((?!(?i:at)\))[^{_BLANK}@(]*+)*+(?:@|{_AT}){_WORD}*+)")
+_NUMBER = rf"[^{_BLANK}0-9]*+[0-9]{_WORD}*+"
+MENTION = rf"{GAP}++|(?<!{_WORD})(?:{_ADDRESS}|{_NUMBER}(?:(?<![,;])\x20(?!{_ADDRESS}){_NUMBER})*+)"
+"""What an identifier may look like: a strict match, a word with @ or (at), or neighbouring words that each hold a digit."""
+
+EDGES = "\"'`.,;:!?<>[]{}=*/|"
 CONTEXT = 64
 
 RUN, BLOCK = 256, 4096
 """Matches, and code points, that are handled together in a text that has many."""
 
-PLAUSIBLE = {"email": r"@|\(at\)", "ip": r"[0-9a-fA-F]*[.:][0-9a-fA-F]*[.:][0-9a-fA-F]", "card": r"(?:[0-9][^0-9]?){12}",
+PLAUSIBLE = {"email": r"@|.\(at\).", "ip": r"[0-9a-fA-F]*[.:][0-9a-fA-F]*[.:][0-9a-fA-F]", "card": r"(?:[0-9][^0-9]?){12}",
              "phone": r"(?:[0-9][^0-9]{0,2}){6}"}
 """The least that a text found by its context must hold to be of a kind."""
 
@@ -121,8 +127,31 @@ def _as_spans(matches: Column, kind: int) -> Column:
         F.lit(kind).alias("kind"), m.start.alias("start"), m.stop.alias("stop")))
 
 
+def _parts(text: Column, spans: Column) -> Column:
+    """The text in blocks (text, begin, spans), each with the spans that reach into it, in the order of start."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.stop.alias("stop"), s.kind.alias("kind"))))
+    blocks = _bound(ordered, lambda ordered: _by_block(ordered, F.length(text)))
+    return F.transform(blocks, lambda spans, n: F.struct(
+        F.substr(text, n * BLOCK + 1, F.lit(BLOCK)).alias("text"), (n * BLOCK).alias("begin"), spans.alias("spans")))
+
+
+def _without_spans(part: Column) -> Column:
+    """The text of a block with :data:`GAP` for each character of its spans."""
+    def hide(done: Column, s: Column) -> Column:
+        start = F.greatest(done["at"], s.start - part["begin"])
+        stop = F.greatest(start, F.least(s.stop - part["begin"], F.lit(BLOCK)))
+        return F.struct(stop.alias("at"), F.concat(
+            done["text"], F.substr(part["text"], done["at"] + 1, start - done["at"]), F.repeat(F.lit(GAP), stop - start)).alias("text"))
+
+    return F.aggregate(part["spans"], F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), hide,
+                       lambda done: F.concat(done["text"], F.substr(part["text"], done["at"] + 1)))
+
+
 def _mentions(text: Column, spans: Column) -> Column:
-    """Possible identifiers (start, stop, value, contexts, kind); kind is null where no strict pattern matches."""
+    """Possible identifiers (start, stop, value, contexts, kind); kind is null where no strict pattern matches.
+
+    The strict matches are cut out first, so that what stands beside them is a mention of its own.
+    """
     def mention(m: Column) -> Column:
         start = m.start + F.length(m.value) - F.length(F.ltrim(m.value, F.lit(EDGES)))
         value = F.btrim(m.value, F.lit(EDGES))
@@ -131,16 +160,21 @@ def _mentions(text: Column, spans: Column) -> Column:
         return F.struct(start.alias("start"), (start + F.length(value)).alias("stop"), F.lower(value).alias("value"),
                         F.array_distinct(F.array(F.array_join(words, " "), F.element_at(words, -1))).alias("contexts"))
 
-    def with_kind(m: Column, blocks: Column) -> Column:
+    def with_kind(m: Column, parts: Column) -> Column:
         first = F.floor(m.start / BLOCK).cast("int")
-        near = F.flatten(F.slice(blocks, first + 1, F.floor(m.stop / BLOCK).cast("int") - first + 1))
-        known = F.array_min(F.transform(F.filter(near, lambda s: (s.start < m.stop) & (s.stop > m.start)), lambda s: s.kind))
-        return F.struct(m.start.alias("start"), m.stop.alias("stop"), m.value.alias("value"), m.contexts.alias("contexts"),
-                        known.alias("kind"))
+        near = F.slice(parts, first + 1, F.floor(m.stop / BLOCK).cast("int") - first + 1)
+        here = F.filter(F.flatten(F.transform(near, lambda p: p.spans)), lambda s: (s.start < m.stop) & (s.stop > m.start))
+        strict = F.substr(F.array_join(F.transform(near, lambda p: p.text), ""), m.start - first * BLOCK + 1, m.stop - m.start)
+        return F.struct(m.start.alias("start"), m.stop.alias("stop"),
+                        F.when(m.value.startswith(GAP), F.lower(strict)).otherwise(m.value).alias("value"),
+                        m.contexts.alias("contexts"), F.array_min(F.transform(here, lambda s: s.kind)).alias("kind"))
+
+    def found(parts: Column) -> Column:
+        rest = F.when(F.size(spans) > 0, F.array_join(F.transform(parts, _without_spans), "")).otherwise(text)
+        mentions = _bound(rest, lambda rest: F.transform(_matches(rest, MENTION), mention))
+        return F.transform(F.filter(mentions, lambda m: F.length(m.value) > 0), lambda m: with_kind(m, parts))
 
-    found = F.when(text.rlike("[0-9@]"), F.transform(_matches(text, MENTION), mention))
-    found = F.filter(F.coalesce(found, F.array()), lambda m: F.length(m.value) > 0)
-    return _bound(_by_block(spans, F.length(text)), lambda blocks: F.transform(found, lambda m: with_kind(m, blocks)))
+    return F.coalesce(F.when(text.rlike(rf"[0-9@]|{_AT}"), _bound(_parts(text, spans), found)), F.array())
 
 
 def discovered_spans(mentions: DataFrame) -> DataFrame:
@@ -228,11 +262,6 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def _masked(text: Column, spans: Column) -> Column:
     """The text with ``[EMAIL]`` and the like for each span; of overlapping spans, the first names the gap."""
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.stop.alias("stop"), s.kind.alias("kind"))))
-    blocks = _bound(ordered, lambda ordered: _by_block(ordered, F.length(text)))
-    parts = F.transform(blocks, lambda spans, n: F.struct(
-        F.substr(text, n * BLOCK + 1, F.lit(BLOCK)).alias("text"), (n * BLOCK).alias("begin"), spans.alias("spans")))
-
     def mask(part: Column) -> Column:
         # A span that began in an earlier block has its name there.
         return F.aggregate(part["spans"], F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), lambda done, s: F.struct(
@@ -242,7 +271,7 @@ def _masked(text: Column, spans: Column) -> Column:
                 F.get(names, s.kind))).alias("text")),
             lambda done: F.concat(done["text"], F.substr(part["text"], done["at"] + 1)))
 
-    return F.when(F.size(spans) > 0, F.array_join(F.transform(parts, mask), "")).otherwise(text)
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(_parts(text, spans), mask), "")).otherwise(text)
 
 
 def masked_documents(docs: DataFrame) -> DataFrame:
