@@ -42,7 +42,6 @@ PLAUSIBLE = {"email": r"@|.\(at\).", "ip": r"[0-9a-fA-F]*[.:][0-9a-fA-F]*[.:][0-
              "phone": r"(?:[0-9][^0-9]{0,2}){6}"}
 """The least that a text found by its context must hold to be of a kind."""
 
-ROUNDS = 3
 MIN_VALUES, MIN_PRECISION = 5, 0.8
 """A context is trusted with so many known identifiers of a kind, and this share of all that it introduces."""
 
@@ -185,7 +184,8 @@ def discovered_spans(mentions: DataFrame) -> DataFrame:
     are scored by the values that they introduce: a context that introduces enough known
     identifiers of one kind, and little else, is trusted. A value unknown so far takes the
     kind of its trusted contexts if these are right with a chance of :data:`MIN_PRECISION`
-    together, and is a seed of the next round wherever it stands.
+    together, and is a seed of the next round wherever it stands. The last round is the
+    first that finds nothing.
     """
     edges = scratch_table(mentions.select("value", "kind", F.explode("contexts").alias("context"))
                           .where("context <> ''").groupBy("context", "value").agg(F.min("kind").alias("kind")), "contexts")
@@ -194,7 +194,7 @@ def discovered_spans(mentions: DataFrame) -> DataFrame:
     seeds = known
     plausible = F.coalesce(*[F.when(F.col("guess") == kind, F.col("value").rlike(PLAUSIBLE[name]))
                              for kind, name in enumerate(KINDS)])
-    for _ in range(ROUNDS):
+    while True:  # ends, as every round but the last makes more of the values known
         labelled = edges.drop("kind").join(known, "value", "left")
         total = F.count("*")
         counts = F.array(*[F.struct(F.count_if(F.col("kind") == k).alias("n"), F.lit(k).alias("guess")) for k in range(len(KINDS))])
