@@ -87,16 +87,17 @@ def work_dir(spark: SparkSession, name: str = "run") -> str:
     return path
 
 
-def scratch_table(df, name: str = "table"):
+def scratch_table(df, name: str = "table", by: tuple[str, ...] = ()):
     """Write a DataFrame as Parquet under the shared checkpoint folder and read it back.
 
     For intermediate results that a job reads several times, or whose lineage is to end.
     Later readers load only the columns they need, and a lost executor costs no recomputing.
-    The folder is deleted when the application ends.
+    With ``by``, each value of these columns has a folder of its own, so readers can skip the
+    others. The table is deleted when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
