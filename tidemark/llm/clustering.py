@@ -135,11 +135,11 @@ def centroid_clusters(vectors: DataFrame, start: list[list[int]], rounds: int) -
     centroids', with nulls, or with a component beyond :data:`LARGEST`, and rows without an
     id, are left out. Repeated rows count each. An empty table gives an empty result.
     """
-    centroids = np.array(start, np.int64).reshape(len(start), -1)
-    fits = (F.size("vector") == centroids.shape[1]) & F.forall("vector", lambda x: F.coalesce(F.abs(x.cast("long")) <= LARGEST, F.lit(False)))
+    centroids = np.array(start, np.int64)
     schema = "id long, cluster int, distance long"
     if not len(centroids):
         return vectors.sparkSession.createDataFrame([], schema), centroids
+    fits = (F.size("vector") == centroids.shape[1]) & F.forall("vector", lambda x: F.coalesce(F.abs(x.cast("long")) <= LARGEST, F.lit(False)))
     blocks = zone_blocks(vectors.dropna(subset=["id", "vector"]).where(fits))
     for _ in range(rounds):
         centroids = _moved(blocks, centroids)
