@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import capture as C
 from tidemark.operators.decode import validated_messages
-from tidemark.plans import streams
+from tidemark.plans import capture, log, streams
 from tidemark.sources.tables import RAW_CHANGE_SCHEMA, read_table
 
 
@@ -35,6 +35,21 @@ def test_values_pass_unchanged(spark):
     assert '{"a": 1, "a": 2}' in values["c"]
 
 
+@pytest.mark.parametrize("text, whole", [
+    ('{"a":1} x', False), ('{"a":1}}', False), ("{'a':1}", False), ('{"a":1', False), ("", False), ('{"a":"x\ny"}', False), ('{"a":01}', False),
+    ('{"a":{"$numberLong":"007"}}', True), ('{"a":"it\'s \\" \\u0041", "a": [1]} ', True), ("1] [", False), ('{"a":"' + '\\n' * 50_000 + '"}', True)])
+def test_only_whole_documents_are_embedded(spark, text, whole):
+    value = json.loads(encoded(spark, change("a", text))["a"])
+    assert value["full_document"] == (json.loads(text) if whole else None)
+
+
+def test_scans_skip_what_was_consumed(spark, small):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    for job, bound in [(log.log_consume, "GreaterThanOrEqual(offset,"), (capture.change_feed_resume, "GreaterThanOrEqual(clusterTime.T,")]:
+        plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert bound in plan[plan.index("PushedFilters"):]
+
+
 def test_fractional_level_is_still_rejected_after_encoding(spark):
     value = encoded(spark, change("a", '{"_id": "p1", "level": 5.0}'))["a"]
     log = spark.createDataFrame([(value.encode(), "cdc.game.players", 0, 1)], "value binary, topic string, partition int, offset long")

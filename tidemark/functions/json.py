@@ -30,6 +30,22 @@ def parse_text(text: Column) -> Column:
     return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
 
 
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4})'
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is one whole JSON value. Unlike in :func:`parse_text`, names may repeat.
+
+    The function that reads JSON paths stops at what it looks for, and lets single quotes and
+    control characters pass. The text is therefore put before a hash of itself that has to be
+    found, and no quote may be left once all strings are taken out.
+    """
+    mark = F.xxhash64(text).cast("string")
+    whole = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "$[1]") == mark
+    rest = F.regexp_replace(F.regexp_replace(text, _ESCAPE, ""), r'"[^"\x00-\x1F]*+"', "")
+    return F.coalesce(whole & ~rest.rlike("[\"']"), F.lit(False))
+
+
 # Sequences of bytes that are valid UTF-8, written with one character for each byte.
 _VALID_UTF8 = (r"(?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
                r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}"
@@ -118,10 +134,6 @@ def json_type(v: Column, written: Column) -> Column:
     )
 
 
-def is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "struct<>").isNotNull()
-
-
 def is_null_or_absent(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
@@ -158,8 +170,3 @@ def quoted_integer(v: Column) -> Column:
 def string_problem(v: Column) -> Column:
     """``not_string`` when a present, non-null value is not a JSON string."""
     return F.when(~is_null_or_absent(v) & (type_name(v) != "STRING"), "not_string")
-
-
-def to_json_text(v: Column) -> Column:
-    """JSON text of a value; NULL when absent or JSON null."""
-    return F.when(~is_null_or_absent(v), F.to_json(v))

@@ -13,7 +13,17 @@ RFC3339_PATTERN = (
 )
 
 # The zero instant that a parser without a null value writes for "no time".
-ZERO_INSTANT = "0001-01-01 00:00:00"
+ZERO_INSTANT = "0001-01-01T00:00:00Z"
+
+
+def start_of(time: Column, seconds: int) -> Column:
+    """The start of the period of so many seconds that a time lies in, counted from the epoch in UTC."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / seconds) * seconds)
+
+
+def utc_day(seconds: Column) -> Column:
+    """The UTC date of an epoch second, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
 
 
 def rfc3339_to_timestamp(text: Column) -> Column:

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.event_ids import derive_event_id, token_cluster_time, usable_token
+from tidemark.functions.json import is_json
 from tidemark.mapping import PLAYERS, TableMapping
 
 # Extended-JSON wrappers that become plain JSON values in a published envelope:
 # {"$oid": h} -> "h", {"$date": s} -> "s", {"$numberLong": n} -> n.
 _OID = r'\{\s*"\$oid"\s*:\s*("(?:[^"\\]|\\.)*")\s*\}'
 _DATE = r'\{\s*"\$date"\s*:\s*("(?:[^"\\]|\\.)*")\s*\}'
-_NUMBER_LONG = r'\{\s*"\$numberLong"\s*:\s*"(-?[0-9]+)"\s*\}'
+_NUMBER_LONG = r'\{\s*"\$numberLong"\s*:\s*"(-?(?:0|[1-9][0-9]*))"\s*\}'
 
 
 def in_namespace(changes: DataFrame, database: str, collection: str) -> DataFrame:
@@ -61,11 +62,11 @@ def encode(normalized: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Null values are written as JSON null; a missing namespace becomes empty
     strings and a missing cluster time ``{T: 0, I: 0}``. Documents are unwrapped
     from extended JSON and embedded as they are written, so numbers keep their
-    digits and form. A document that is not JSON becomes null. Columns named in
+    digits and form. A document that is not one whole JSON value becomes null. Columns named in
     ``keep`` are carried along.
     """
     def doc(c: str) -> Column:
-        return F.coalesce(F.when(F.get_json_object(c, "$").isNotNull(), plain_json(F.col(c))), F.lit("null"))
+        return F.coalesce(F.when(is_json(F.col(c)), plain_json(F.col(c))), F.lit("null"))
 
     def text(c: Column) -> Column:
         return F.coalesce(F.regexp_extract(F.to_json(F.struct(c.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1), F.lit("null"))

@@ -30,18 +30,21 @@ def late_changes(changes: DataFrame) -> DataFrame:
     rows = scratch_table(changes.select(
         "id", "cdc_timestamp", "arrived_at", *order, F.floor(F.col("cluster_t") / 60).alias("_minute"),
         F.floor(F.unix_seconds("arrived_at") / 60).alias("_arrival_minute")), "changes")
-    placed = with_position(rows, ["id"], "_arrival_minute", ["arrived_at", *order], "_arrival_place")
-    placed = with_position(placed, ["id"], "_minute", order, "_place")
-
     minutes = rows.groupBy("id", "_minute").agg(F.min("arrived_at").alias("_earliest"))
     following = lambda window: window.rowsBetween(1, Window.unboundedFollowing)
     minutes = minutes.select("id", "_minute", F.min("_earliest").over(
         following(Window.partitionBy("id").orderBy("_minute"))).alias("_in_later_minutes"))
     same_minute = F.min("arrived_at").over(following(Window.partitionBy("id", "_minute").orderBy(*order)))
-    late = (placed.withColumn("_in_minute", same_minute).join(minutes, ["id", "_minute"])
+    late = (rows.withColumn("_in_minute", same_minute).join(minutes, ["id", "_minute"])
             .withColumn("first_overtaker", F.least("_in_minute", "_in_later_minutes"))
-            .where(F.col("first_overtaker") < F.col("arrived_at")).drop("_in_minute", "_in_later_minutes"))
+            .where(F.col("first_overtaker") < F.col("arrived_at")).select("id", "event_id", "first_overtaker"))
     late = scratch_table(late, "late-changes")
+
+    # Only keys with late changes are put in order, and only late changes go on from there.
+    placed = rows.join(late.select("id").distinct(), "id", "left_semi")
+    placed = with_position(placed, ["id"], "_arrival_minute", ["arrived_at", *order], "_arrival_place")
+    placed = with_position(placed, ["id"], "_minute", order, "_place")
+    late = scratch_table(placed.join(late.drop("id"), "event_id"), "placed-late-changes")
     overtaken = _older_arriving_later(late)
     count = F.col("_arrival_place") - F.col("_place") + F.coalesce("_older_later", F.lit(0))
     return late.join(overtaken, "event_id", "left").select(

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.event_ids import derive_event_id, document_id
+from tidemark.functions.timestamps import utc_day
 from tidemark.mapping import PLAYERS
 from tidemark.operators import capture as C
 from tidemark.operators.changes import compact, dedupe_events, typed_messages
 from tidemark.operators.merge import upsert_merge
+from tidemark.operators.mirror import current_documents
 from tidemark.operators.quarantine import quarantine_from_validated
 from tidemark.session import scratch_table
 from tidemark.sources.tables import read_raw_changes, read_table
@@ -42,10 +44,16 @@ def envelope_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_feed_resume(spark: SparkSession, folder: str, database: str = PLAYERS.database,
                        collection: str = PLAYERS.collection) -> DataFrame:
-    """The collection's changes strictly after the latest usable saved position."""
-    changes = C.distinct_events(C.in_namespace(read_raw_changes(spark, folder), database, collection))
-    saved = C.latest_saved_positions(read_table(spark, folder, "token_saves"))
-    return C.after_saved_position(changes, saved).select(*RAW_COLUMNS)
+    """The collection's changes strictly after the latest usable saved position.
+
+    The saved cluster time is a literal bound, so the scan skips what lies before it.
+    """
+    changes = C.in_namespace(read_raw_changes(spark, folder), database, collection)
+    saved = C.latest_saved_positions(read_table(spark, folder, "token_saves")).where(F.col("namespace") == f"{database}.{collection}")
+    position = saved.first()
+    if position:
+        changes = changes.where(F.col("clusterTime.T") >= position.saved_t)
+    return C.distinct_events(C.after_saved_position(changes, saved)).select(*RAW_COLUMNS)
 
 
 def log_publish(spark: SparkSession, folder: str, key: str = "event_id") -> DataFrame:
@@ -81,10 +89,15 @@ def post_image_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return C.post_images(updates, read_table(spark, folder, "player_docs"))
 
 
+def document_mirror(spark: SparkSession, folder: str) -> DataFrame:
+    """The current whole document of every captured collection, rebuilt from the feed and written as a table."""
+    return scratch_table(current_documents(read_raw_changes(spark, folder)), "documents")
+
+
 def namespace_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Change counts per source namespace, UTC day and operation."""
     changes = C.distinct_events(read_raw_changes(spark, folder))
-    day = F.to_date(F.timestamp_seconds(F.col("clusterTime.T")))
+    day = utc_day(F.col("clusterTime.T"))
     return changes.groupBy(F.col("ns.db").alias("db"), F.col("ns.coll").alias("coll"),
                            day.alias("day"), "operationType").agg(F.count(F.lit(1)).alias("changes"))
 

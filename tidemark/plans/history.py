@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timestamps import start_of
 from tidemark.operators.changes import accepted_changes
 from tidemark.operators.sequences import with_neighbour, with_position
 from tidemark.session import materialize
@@ -109,13 +110,13 @@ def hot_key_topk(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 def operation_mix_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted changes per hour of change time and operation, with distinct keys."""
     ch = accepted_changes(read_log(spark, folder))
-    return ch.groupBy(F.date_trunc("hour", "cdc_timestamp").alias("hour"), "cdc_operation").agg(
+    return ch.groupBy(start_of(F.col("cdc_timestamp"), 3600).alias("hour"), "cdc_operation").agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct("id").alias("distinct_keys"))
 
 
 def approx_distinct_keys_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted changes per hour with an approximate distinct key count (HyperLogLog++, 1% RSD)."""
     ch = accepted_changes(read_log(spark, folder))
-    return ch.groupBy(F.date_trunc("hour", "cdc_timestamp").alias("hour")).agg(
+    return ch.groupBy(start_of(F.col("cdc_timestamp"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.approx_count_distinct("id", 0.01).cast("double").alias("distinct_keys"))

@@ -38,11 +38,8 @@ def commit_positions(spark: SparkSession, folder: str) -> DataFrame:
     return scratch_table(P.progress_table(read_log(spark, folder), read_raw_changes(spark, folder)), "progress")
 
 
-def _decoded_with_ids(spark: SparkSession, folder: str, topic: str | None) -> DataFrame:
-    log = read_log(spark, folder)
-    if topic:
-        log = log.where(F.col("topic") == topic)
-    dec = D.decode_envelopes(log).where(F.col("decoded"))
+def _decoded_with_ids(spark: SparkSession, folder: str) -> DataFrame:
+    dec = D.decode_envelopes(read_log(spark, folder)).where(F.col("decoded"))
     return dec.where(F.coalesce(F.col("event_id"), F.lit("")) != "")
 
 
@@ -61,12 +58,13 @@ def redelivery_dedup(spark: SparkSession, folder: str, topic: str = PLAYERS.topi
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Events the log holds at two or more positions, with copy counts and arrival span."""
-    dec = _decoded_with_ids(spark, folder, None).dropDuplicates(["topic", "partition", "offset"])
+    dec = _decoded_with_ids(spark, folder).select("topic", "partition", "offset", "event_id", "timestamp", F.sha2("value", 256).alias("digest"))
+    dec = D.distinct_positions(dec)
     grouped = dec.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("topic", "partition").alias("partitions"),
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
-        (F.min(F.sha2(F.col("value"), 256)) == F.max(F.sha2(F.col("value"), 256))).alias("identical"))
+        (F.min("digest") == F.max("digest")).alias("identical"))
     return grouped.where(F.col("copies") >= 2)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timestamps import start_of
 from tidemark.operators import metrics as M
 from tidemark.operators.sequences import with_running_sums
 from tidemark.sources.tables import read_table
@@ -60,7 +61,7 @@ def error_ratio_series(spark: SparkSession, folder: str, minutes: int = 5) -> Da
 def write_throughput_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Batch writes, failures and records written per minute."""
     w = read_table(spark, folder, "write_attempts")
-    per = w.groupBy(F.date_trunc("minute", "flushed_at").alias("minute")).agg(
+    per = w.groupBy(start_of(F.col("flushed_at"), 60).alias("minute")).agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("ok")).alias("failed"),
         F.coalesce(F.sum(F.when(F.col("ok"), F.col("records"))), F.lit(0)).cast("long").alias("ok_records"))
     return per.withColumn("records_per_second", F.col("ok_records") / 60.0)
@@ -73,7 +74,7 @@ def counter_series_from_audit(spark: SparkSession, folder: str) -> DataFrame:
     earlier hours, so a long-lived instance is not sorted by a single task.
     """
     w = read_table(spark, folder, "write_attempts").withColumn(
-        "_hour", F.date_trunc("hour", "flushed_at"))
+        "_hour", start_of(F.col("flushed_at"), 3600))
     ok = F.col("ok")
     out = with_running_sums(w, ["instance"], "_hour", ["flushed_at", "attempt_id"], {
         "batch_writes": F.when(ok, 1).otherwise(0).cast("long"),
@@ -88,7 +89,7 @@ def counter_series_from_audit(spark: SparkSession, folder: str) -> DataFrame:
 def approx_latency_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 write latency per instance and hour (rank error 1/accuracy)."""
     ok = read_table(spark, folder, "write_attempts").where(F.col("ok"))
-    per = ok.groupBy("instance", F.date_trunc("hour", "flushed_at").alias("hour")).agg(
+    per = ok.groupBy("instance", start_of(F.col("flushed_at"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy).alias("p"))
     return per.select("instance", "hour", "n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"),

@@ -120,7 +120,7 @@ def upsert_classify(spark: SparkSession, folder: str) -> DataFrame:
     return classify_upserts(changes, compact(changes), read_table(spark, folder, "replica_players"))
 
 
-AS_OF = "2026-03-05 12:00:00"
+AS_OF = "2026-03-05T12:00:00Z"
 
 
 def replica_as_of(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:

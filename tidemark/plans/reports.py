@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
 from tidemark.functions.columns import with_evaluated
+from tidemark.functions.timestamps import start_of
 from tidemark.mapping import PLAYERS
 from tidemark.operators import decode as D
 from tidemark.operators.changes import accepted_changes, change_order, compact
@@ -20,7 +21,7 @@ REPLICA_COLUMNS = PLAYERS.replica_columns
 def _lags(spark: SparkSession, folder: str) -> DataFrame:
     ch = accepted_changes(read_log(spark, folder)).where(F.col("has_cluster_time"))
     lag = (F.unix_micros("arrived_at") - F.col("cluster_t") * 1_000_000) / F.lit(1_000_000.0)
-    return ch.select(F.date_trunc("hour", F.timestamp_seconds("cluster_t")).alias("hour"), lag.alias("lag"))
+    return ch.select(start_of(F.timestamp_seconds("cluster_t"), 3600).alias("hour"), lag.alias("lag"))
 
 
 def replication_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,22 +77,23 @@ def late_change_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level fields and JSON types found in the players' full documents."""
-    log = D.distinct_positions(D.players_messages(read_log(spark, folder)))
-    dec = D.decode_envelopes(log).where(F.col("decoded") & (F.col("full_document_kind") == "object"))
+    dec = D.decode_envelopes(D.players_messages(read_log(spark, folder)))
+    dec = dec.where(F.col("decoded") & (F.col("full_document_kind") == "object"))
     entries = F.map_entries(F.variant_get(J.field(D.env(), "full_document"), "$", "map<string,variant>"))
-    dec = with_evaluated(dec.select("value", entries.alias("entries")), {"written": F.when(
+    dec = with_evaluated(dec.select("topic", "partition", "offset", "value", entries.alias("entries")), {"written": F.when(
         F.exists("entries", lambda e: J.form_unknown(e["value"])),
         F.from_json(F.get_json_object(J.decode_utf8(F.col("value")), "$.full_document"), "map<string,string>"))})
-    fields = dec.select("written", F.explode("entries").alias("kv"))
-    kind = J.json_type(F.col("kv.value"), F.col("written")[F.col("kv.key")])
-    return fields.groupBy(F.col("kv.key").alias("field"), kind.alias("json_type")).agg(F.count(F.lit(1)).alias("messages"))
+    fields = F.transform("entries", lambda e: F.struct(
+        e["key"].alias("field"), J.json_type(e["value"], F.col("written")[e["key"]]).alias("json_type")))
+    found = D.distinct_positions(dec.select("topic", "partition", "offset", fields.alias("fields")))
+    return found.select(F.inline("fields")).groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def invalid_field_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which mapped field failed, and how, for each invalid-document rejection."""
-    log = D.distinct_positions(D.players_messages(read_log(spark, folder)))
-    v = D.validate(D.decode_envelopes(log)).where(F.col("reject_reason") == "invalid_document")
-    found = v.select("value", "payload_source", F.explode(D.field_problems()).alias("p"))
+    v = D.distinct_positions(D.validated_messages(read_log(spark, folder)).where(F.col("reject_reason") == "invalid_document").select(
+        "topic", "partition", "offset", "value", "payload_source", D.field_problems().alias("problems")))
+    found = v.select("value", "payload_source", F.explode("problems").alias("p"))
     # Of very long numbers only the text tells whether they are integers.
     places = F.coalesce(*[F.when((F.col("payload_source") == source) & (F.col("p.field") == name),
                                  F.get_json_object(J.decode_utf8(F.col("value")), J.path(source, name)))
@@ -114,11 +116,11 @@ def replica_by_batches(spark: SparkSession, folder: str) -> DataFrame:
     players = log.where(F.col("topic") == PLAYERS.topic)
     span = players.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
     batches = span.select(F.explode(F.sequence(
-        F.date_trunc("hour", "lo") + F.expr("interval 1 hour"),
-        F.date_trunc("hour", "hi") + F.expr("interval 1 hour"),
+        start_of(F.col("lo"), 3600) + F.expr("interval 1 hour"),
+        start_of(F.col("hi"), 3600) + F.expr("interval 1 hour"),
         F.expr("interval 1 hour"))).alias("batch_end"))
     ch = accepted_changes(log).withColumn(
-        "batch_end", F.date_trunc("hour", "arrived_at") + F.expr("interval 1 hour"))
+        "batch_end", start_of(F.col("arrived_at"), 3600) + F.expr("interval 1 hour"))
     order = F.struct("cluster_t", "cluster_i", "event_id")
     per = ch.groupBy("id", "batch_end").agg(F.max_by(F.struct(order.alias("o"), "cdc_operation"), order).alias("last"))
     w = Window.partitionBy("id").orderBy("batch_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
