@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import scratch_table
 
-CAPACITY = 1_000_000
+CAPACITY = 100_000
 """Different texts that a bucket of the index holds before it is split."""
 
 SPARE_DOUBLINGS = 4
