@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import envelope, log_df
@@ -144,8 +145,35 @@ def test_folding_batches_changes_nothing(spark, tmp_path, monkeypatch):
     assert table.fold() == 1 and table.fold() is None
     table.commit_batch(2, batch(0, 20))
     assert rows(table.read()) == sequential_fold(changes)
-    (tmp_path / "replica" / "folds" / "000000000002").mkdir()  # left by a fold that failed: no marker
+    (tmp_path / "replica" / "bases" / "000000000002").mkdir(parents=True, exist_ok=True)  # left by a fold that failed: no manifest
     assert rows(table.read()) == sequential_fold(changes)
     assert table.fold() == 2
-    assert len(files.committed_folders(spark, str(tmp_path / "replica" / "folds"))) == 2
+    assert table.folds.latest()[0] == len(files.names(spark, table.folds.path)) == 2
     assert rows(table.read()) == sequential_fold(changes)
+
+
+def test_many_small_batches_stay_small_on_disk(spark, tmp_path):
+    from tidemark.sinks import files
+    table = ReplicaTable(spark, str(tmp_path / "replica"))
+    table.initialize(spark.createDataFrame([(f"old{n}", f"name {n * n}", n, n, None, None, "insert", None) for n in range(3000)], REPLICA_SCHEMA))
+    base = files.size(spark, table.base_path)
+    changes = make_changes(11, n=400)
+    accepted = accepted_changes(log_df(spark, to_values(changes))).cache()
+    peak = folders = 0
+    for batch_id in range(40):
+        table.commit_batch(batch_id, compact(accepted.where(F.pmod(F.xxhash64("event_id"), F.lit(40)) == batch_id)))
+        if batch_id % 4 == 3:
+            if batch_id == 19:  # a merge that fails, here for want of its target's name, changes nothing
+                before, write = rows(table.read()), table.folds.commit
+                table.folds.commit = lambda *state: 1 / 0
+                with pytest.raises(ZeroDivisionError):
+                    table.fold()
+                table.folds.commit = write
+                assert rows(table.read()) == before
+            assert table.fold() == batch_id
+            peak = max(peak, files.size(spark, table.path))
+            folders = max(folders, sum(len(files.names(spark, f"{table.path}/{kind}")) for kind in ("batches", "runs", "bases")))
+    assert peak < 4 * base and folders < 16
+    got = {r[0]: r for r in rows(table.read())}
+    assert len(got) == 3000 + len(sequential_fold(changes)) and [got[r[0]] for r in sequential_fold(changes)] == sequential_fold(changes)
+    assert not table.commit_batch(3, compact(accepted))

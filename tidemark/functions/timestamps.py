@@ -62,6 +62,15 @@ def rfc3339_to_timestamp(text: Column) -> Column:
     )
 
 
+def rfc3339_text(time: Column) -> Column:
+    """A time as RFC 3339 text in UTC, whatever the session's zone; the fraction has no trailing zeros."""
+    seconds, micros = F.unix_seconds(time), F.pmod(F.unix_micros(time), F.lit(1_000_000))
+    of_day = F.pmod(seconds, F.lit(86_400))
+    clock = F.format_string("%02d:%02d:%02d", F.floor(of_day / 3600), F.floor(of_day / 60) % 60, of_day % 60)
+    fraction = F.when(micros == 0, "").otherwise(F.concat(F.lit("."), F.rtrim(F.lpad(micros.cast("string"), 6, "0"), F.lit("0"))))
+    return F.concat(utc_day(seconds).cast("string"), F.lit("T"), clock, fraction, F.lit("Z"))
+
+
 def cluster_time_to_timestamp(seconds: Column) -> Column:
     """Change timestamp from cluster time seconds; a missing time is the epoch."""
     return F.timestamp_seconds(F.coalesce(seconds, F.lit(0)).try_cast("long"))

@@ -78,6 +78,10 @@ def read_raw_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_changes")
 
 
+BATCH_BYTES = 64 << 30
+"""Bytes that a micro-batch reads at most, unless its number of files is given or one file is larger."""
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One table as a stream, with its explicit schema.
 
@@ -87,6 +91,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     path = table_path(folder, name)
     if is_folder(spark, path):
         return reader.parquet(path)
