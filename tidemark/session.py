@@ -93,11 +93,14 @@ def scratch_table(df, name: str = "table", by: tuple[str, ...] = ()):
     For intermediate results that a job reads several times, or whose lineage is to end.
     Later readers load only the columns they need, and a lost executor costs no recomputing.
     With ``by``, each value of these columns has a folder of its own, so readers can skip the
-    others. The table is deleted when the application ends.
+    others. The table is deleted when the application ends, or by its ``discard()``.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.partitionBy(*by).parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(folder)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.discard = lambda: files.delete(folder, True)
+    return table
