@@ -47,8 +47,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents table; each result is written as Parquet before the next stage reads it."""
+    """Apply all stages to the documents table; each result is written as Parquet before the next stage reads it.
+
+    A stage's result is deleted once the next one is written.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, folder), name.replace(" ", "-"))
+    for number, (name, stage) in enumerate(STAGES):
+        before, docs = docs, scratch_table(stage(spark, docs, folder), name.replace(" ", "-"))
+        if number:
+            before.discard()
     return docs

@@ -147,10 +147,12 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents as often as the mix takes them, with their own columns.
 
     Documents are known by doc_id and text; rows equal in both are taken equally often.
+    Other columns may have any names.
     """
     key = {"_id": F.col("doc_id"), "_text": F.xxhash64("text")}
-    rows = scratch_table(_sized(docs).withColumns(key).select("_id", "_text", "source", "size", "prior"), "mix-docs")
+    rows = _sized(docs.select("doc_id", "text", "source")).withColumns(key).select("_id", "_text", "source", "size", "prior")
+    rows = scratch_table(rows, "mix-docs")
     copies = mix_sources(rows, ["_id", "_text"]).groupBy("_id", "_text").agg(F.max("copies").alias("_copies"))
-    copies = copies.select(F.col("_id").alias("_id2"), F.col("_text").alias("_text2"), "_copies").where("_copies > 0")
-    taken = docs.withColumns(key).join(copies, F.col("_id").eqNullSafe(F.col("_id2")) & (F.col("_text") == F.col("_text2")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    taken = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash")).join(
+        copies.where("_copies > 0"), F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_text")))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")

@@ -195,9 +195,8 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """One document of each near-duplicate component, with the columns of ``docs``."""
-    kept = near_duplicates(docs, percent).where("kept").select(
-        F.col("doc_id").alias("_id2"), F.col("text_hash").alias("_hash2")).distinct()
-    keyed = docs.withColumns({"_id": F.col("doc_id"), "_hash": F.xxhash64("text")})
-    rows = keyed.join(kept, F.col("_id").eqNullSafe(F.col("_id2")) & (F.col("_hash") == F.col("_hash2")))
-    return rows.dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+    """One document of each near-duplicate component, with the columns of ``docs``, whatever their names."""
+    kept = near_duplicates(docs, percent).where("kept").select("doc_id", "text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash"))
+    rows = rows.join(kept, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
+    return rows.dropDuplicates(["doc_id", "text_hash"]).select("row.*")

@@ -33,7 +33,7 @@ MENTION = rf"{GAP}++|(?<!{_WORD})(?:{_ADDRESS}|{_NUMBER}(?:(?<![,;])\x20(?!{_ADD
 """What an identifier may look like: a strict match, a word with @ or (at), or neighbouring words that each hold a digit."""
 
 EDGES = "\"'`.,;:!?<>[]{}=*/|"
-CONTEXT = 64
+SPACES = "\t\n\r\x0b\x0c"
 
 RUN, BLOCK = 256, 4096
 """Matches, and code points, that are handled together in a text that has many."""
@@ -51,8 +51,18 @@ def _bound(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Every match as (start, stop, value, before); places count code points, ``before`` is the text since the last match.
+def _last_words(text: Column) -> Column:
+    """The last two words of a text with one space between, or the only one."""
+    spaced = F.rtrim(F.translate(text, SPACES, " " * len(SPACES)))
+    last = F.substring_index(spaced, " ", -1)
+    rest = F.rtrim(F.substr(spaced, F.lit(1), F.length(spaced) - F.length(last)))
+    return F.ltrim(F.concat(F.substring_index(rest, " ", -1), F.lit(" "), last))
+
+
+def _matches(text: Column, pattern: str, words: bool = False) -> Column:
+    """Every match as (start, stop, value, before); places count code points.
+
+    With ``words``, ``before`` has the last two words since the match before, else it is empty.
 
     Places are running sums of lengths. They are taken over runs of :data:`RUN` matches and
     then over the runs, so that a text with very many matches takes time in proportion to them.
@@ -63,7 +73,7 @@ def _matches(text: Column, pattern: str) -> Column:
     nothing = lambda kind: F.struct(F.lit(0).alias("at"), F.lit([]).cast(f"array<{kind}>").alias("all"))
     runs = _bound(pairs, lambda pairs: F.transform(
         F.sequence(F.lit(0), F.floor(F.size(pairs) / RUN).cast("int")),
-        lambda n: F.aggregate(F.slice(pairs, n * RUN + 1, F.lit(RUN)), nothing(match), _advance)))
+        lambda n: F.aggregate(F.slice(pairs, n * RUN + 1, F.lit(RUN)), nothing(match), lambda state, pair: _advance(state, pair, words))))
     placed = F.aggregate(runs, nothing(f"struct<at:int,all:array<{match}>>"), lambda state, run: F.struct(
         (state["at"] + run["at"]).alias("at"),
         F.concat(state["all"], F.array(F.struct(state["at"].alias("at"), run["all"].alias("all")))).alias("all")))
@@ -72,11 +82,11 @@ def _matches(text: Column, pattern: str) -> Column:
         m["before"].alias("before")))))
 
 
-def _advance(state: Column, pair: Column) -> Column:
+def _advance(state: Column, pair: Column, words: bool) -> Column:
     start = state["at"] + F.length(pair["before"])
     stop = start + F.length(pair["value"])
     match = F.struct(start.alias("start"), stop.alias("stop"), pair["value"].alias("value"),
-                     F.right(pair["before"], F.lit(CONTEXT)).alias("before"))
+                     (_last_words(pair["before"]) if words else F.lit("")).alias("before"))
     return F.struct(stop.alias("at"), F.concat(state["all"], F.array(match)).alias("all"))
 
 
@@ -154,10 +164,9 @@ def _mentions(text: Column, spans: Column) -> Column:
     def mention(m: Column) -> Column:
         start = m.start + F.length(m.value) - F.length(F.ltrim(m.value, F.lit(EDGES)))
         value = F.btrim(m.value, F.lit(EDGES))
-        words = F.slice(F.split(F.btrim(F.lower(m.before)), r"[\x20\x09-\x0D]+"), -2, 2)
-        words = F.when(F.size(F.split(F.btrim(m.before), r"[\x20\x09-\x0D]+")) < 2, F.array(F.btrim(F.lower(m.before)))).otherwise(words)
+        words = F.lower(m.before)
         return F.struct(start.alias("start"), (start + F.length(value)).alias("stop"), F.lower(value).alias("value"),
-                        F.array_distinct(F.array(F.array_join(words, " "), F.element_at(words, -1))).alias("contexts"))
+                        F.array_distinct(F.array(words, F.substring_index(words, " ", -1))).alias("contexts"))
 
     def with_kind(m: Column, parts: Column) -> Column:
         first = F.floor(m.start / BLOCK).cast("int")
@@ -170,7 +179,7 @@ def _mentions(text: Column, spans: Column) -> Column:
 
     def found(parts: Column) -> Column:
         rest = F.when(F.size(spans) > 0, F.array_join(F.transform(parts, _without_spans), "")).otherwise(text)
-        mentions = _bound(rest, lambda rest: F.transform(_matches(rest, MENTION), mention))
+        mentions = _bound(rest, lambda rest: F.transform(_matches(rest, MENTION, words=True), mention))
         return F.transform(F.filter(mentions, lambda m: F.length(m.value) > 0), lambda m: with_kind(m, parts))
 
     return F.coalesce(F.when(text.rlike(rf"[0-9@]|{_AT}"), _bound(_parts(text, spans), found)), F.array())
@@ -275,15 +284,19 @@ def _masked(text: Column, spans: Column) -> Column:
 
 
 def masked_documents(docs: DataFrame) -> DataFrame:
-    """The documents with their personal data masked, and n_chars, if there, counted anew."""
+    """The documents with their personal data masked, and n_chars, if there, counted anew.
+
+    Other columns may have any names.
+    """
     scanned = _scan(docs)
     found = scanned.join(_discovered(scanned), F.expr(_SAME), "left").select(
         F.col("doc_id").alias("_id2"), F.col("text_hash").alias("_hash2"),
         F.concat("spans", F.coalesce("more", F.array())).alias("_spans")).where("size(_spans) > 0").dropDuplicates(["_id2", "_hash2"])
-    hashed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    masked = hashed.join(found, F.expr("doc_id <=> _id2 and _text_hash = _hash2"), "left")
-    masked = masked.withColumn("text", F.when(F.col("_spans").isNotNull(), _masked(F.col("text"), F.col("_spans")))
-                               .otherwise(F.col("text")))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    masked = rows.join(found, F.expr("row.doc_id <=> _id2 and hash = _hash2"), "left")
+    masked = masked.withColumn("masked", F.when(F.col("_spans").isNotNull(), _masked(F.col("row.text"), F.col("_spans")))
+                               .otherwise(F.col("row.text")))
+    made = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+        made["n_chars"] = F.length("masked").cast(docs.schema["n_chars"].dataType)
+    return masked.select(*[made.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])

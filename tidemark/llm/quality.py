@@ -26,6 +26,9 @@ SPREADS = 5.0
 LEAST_SPREAD = {"chars_per_token": 0.025, "byte_share": 0.0025, "token_entropy": 0.012}
 """The three measures of fit, and the least spread that each is taken to have."""
 
+MIN_TEXTS = 20
+"""Different texts that a group needs for bands of its own."""
+
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -91,22 +94,42 @@ def judge_quality(measured: DataFrame, language: str = "lang", text_hash: str =
     doubling of the number of words has bands of its own: the median over all its texts that
     pass the first two rules, plus and minus :data:`SPREADS` spreads. However many copies
     a text has, it counts once there; copies are known by ``text_hash``. Texts without a
-    language are one more language. ``measured`` is read twice: store it first.
+    language are one more language. ``measured`` is read several times: store it first.
+
+    A length with fewer than :data:`MIN_TEXTS` different texts takes the bands of the nearest
+    length that has enough, in its language or, if that has none, in all languages together.
+    Each doubling in between widens them by their own width. Where no length has enough
+    texts, as in an empty table, only the first two rules count.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     judged = measured.withColumns({"base_failed": failed, "_length": F.floor(F.log2(F.col("n_words") + 1.0))})
-    texts = judged.where(~failed).groupBy(F.col(language).alias("_language"), F.col("_length").alias("_words"), text_hash).agg(
+    texts = judged.where(~failed).groupBy(F.col(language).alias("_language"), F.col("_length").alias("_full"), text_hash).agg(
         *[F.first(m).alias(m) for m in LEAST_SPREAD])
-    bands = texts.groupBy("_language", "_words").agg(
-        *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"_{m}") for m in LEAST_SPREAD])
+    bands = _for_language_and_all(texts, "_language").groupBy("_all", "_language", "_full").agg(
+        F.count("*").alias("_texts"), *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"_{m}") for m in LEAST_SPREAD])
+    bands = bands.where(F.col("_texts") >= MIN_TEXTS).withColumnRenamed("_all", "_any")
+
+    # One row for each language and length: the bands that its texts are held against.
+    groups = judged.select(F.col(language).alias("_own"), F.col("_length").alias("_words")).distinct().withColumn("_language2", F.col("_own"))
+    groups = _for_language_and_all(groups, "_language2").join(
+        bands, (F.col("_all") == F.col("_any")) & F.col("_language2").eqNullSafe(F.col("_language")))
+    apart = F.abs(F.col("_full") - F.col("_words"))
+    groups = groups.groupBy("_own", "_words").agg(F.min_by(
+        F.struct(apart.alias("apart"), *[f"_{m}" for m in LEAST_SPREAD]), F.struct("_all", apart, "_full")).alias("_bands"))
+
     outside = F.lit(False)
     for m, least in LEAST_SPREAD.items():
-        low, middle, high = (F.get(f"_{m}", F.lit(i)) for i in range(3))
-        outside |= F.abs(F.col(m) - middle) > SPREADS * F.greatest((high - low) / 2, F.lit(least))
+        low, middle, high = (F.get(f"_bands._{m}", F.lit(i)) for i in range(3))
+        outside |= F.abs(F.col(m) - middle) > SPREADS * (1 + F.col("_bands.apart")) * F.greatest((high - low) / 2, F.lit(least))
     fits = ~F.coalesce(outside, F.lit(False))
-    same = F.col(language).eqNullSafe(F.col("_language")) & (F.col("_length") == F.col("_words"))
-    return (judged.join(bands, same, "left").withColumn("kept", ~failed & fits)
-            .drop("_language", "_length", "_words", *[f"_{m}" for m in LEAST_SPREAD]))
+    same = F.col(language).eqNullSafe(F.col("_own")) & (F.col("_length") == F.col("_words"))
+    return judged.join(groups, same, "left").withColumn("kept", ~failed & fits).drop("_length", "_own", "_words", "_bands")
+
+
+def _for_language_and_all(rows: DataFrame, language: str) -> DataFrame:
+    """Each row twice: for its language, and with ``_all`` and no language for all of them together."""
+    twice = rows.withColumn("_all", F.explode(F.array(F.lit(False), F.lit(True))))
+    return twice.withColumn(language, F.when(~F.col("_all"), F.col(language)))
 
 
 def _tokenizer() -> str:
@@ -124,11 +147,11 @@ def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their own columns.
 
     Documents are known by doc_id, language and text; rows equal in these share a verdict.
+    Other columns may have any names.
     """
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    measured = scratch_table(measure(keyed, ["doc_id", "lang", "_text"], _tokenizer()), "quality")
-    bad = judge_quality(measured).where(~F.col("kept")).select(
-        F.col("doc_id").alias("_id2"), F.col("lang").alias("_lang2"), F.col("_text").alias("_text2")).distinct()
-    same = (F.col("doc_id").eqNullSafe(F.col("_id2")) & F.col("lang").eqNullSafe(F.col("_lang2"))
-            & (F.col("_text") == F.col("_text2")))
-    return keyed.join(bad, same, "left_anti").select(*docs.columns)
+    texts = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("_text"))
+    measured = scratch_table(measure(texts, ["doc_id", "lang", "_text"], _tokenizer()), "quality")
+    bad = judge_quality(measured).where(~F.col("kept")).select("doc_id", "lang", "_text").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.lang").eqNullSafe(F.col("lang")) & (F.col("hash") == F.col("_text"))
+    return rows.join(bad, same, "left_anti").select("row.*")

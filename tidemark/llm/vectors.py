@@ -27,7 +27,7 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     bound; at equality it reads on, because ties go to the smaller id.
     """
     low = vectors.min(0)
-    width = int(vectors.max() - low.min()) >> CELL_BITS
+    width = int(vectors.max() - low.min()) >> CELL_BITS if vectors.size else 0
     step = 1 << width.bit_length()
     cells = (vectors - low) // step
     corner = (cells * step + low).astype(np.float64)
@@ -78,7 +78,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     Both tables have id (long) and vector (array of long). A vector never answers the query
     of its own id; equal scores go to the smaller id. Null ids and null vectors take no part,
-    and only vectors as long as the query's are compared with it. Fewer than k rows are
+    and only vectors as long as the query's are compared with it; those without components score 0. Fewer than k rows are
     returned if there are no more. Repeated query ids are one query: the first vector counts.
 
     Queries and vectors are cut into blocks of bounded size by a hash of the id; each pair
