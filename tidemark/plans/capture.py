@@ -14,6 +14,7 @@ from tidemark.operators.merge import upsert_merge
 from tidemark.operators.mirror import current_documents
 from tidemark.operators.quarantine import quarantine_from_validated
 from tidemark.session import scratch_table
+from tidemark.sources.feed_files import read_feed_files
 from tidemark.sources.tables import read_raw_changes, read_table
 
 RAW_COLUMNS = ["_id", "operationType", "clusterTime", "wallTime", "ns", "documentKey",
@@ -37,6 +38,16 @@ def event_normalize(spark: SparkSession, folder: str) -> DataFrame:
     return C.normalize(C.distinct_events(read_raw_changes(spark, folder)))
 
 
+def normalized_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The changes of a folder of feed files projected to the envelope's fields, one per event.
+
+    Broken lines are written as they stand to a quarantine table.
+    """
+    changes, broken = read_feed_files(spark, path)
+    scratch_table(broken, "quarantine")
+    return C.normalize(C.distinct_events(changes))
+
+
 def envelope_encode(spark: SparkSession, folder: str) -> DataFrame:
     """The published JSON envelope of each normalized change, one per event id."""
     return C.encode(C.normalize(read_raw_changes(spark, folder)).dropDuplicates(["event_id"]))
