@@ -56,6 +56,23 @@ def normalize(changes: DataFrame) -> DataFrame:
     )
 
 
+SNAPSHOT_ID = "\0snapshot:"
+"""What the event ids of snapshot messages begin with, so that they sort before those of all changes."""
+
+
+def snapshot_changes(documents: DataFrame, mapping: TableMapping = PLAYERS) -> DataFrame:
+    """Existing documents (doc_id and document, as JSON text) as normalized inserts before all changes.
+
+    A document has the same event id whenever it is published, so repeats count once. Documents
+    without an id are left out.
+    """
+    return documents.where("doc_id <> ''").select(
+        F.concat(F.lit(SNAPSHOT_ID), "doc_id").alias("event_id"), F.lit("insert").alias("operation_type"),
+        F.lit(mapping.database).alias("database"), F.lit(mapping.collection).alias("collection"),
+        F.lit(0).alias("cluster_t"), F.lit(0).alias("cluster_i"),
+        F.to_json(F.struct(F.col("doc_id").alias(mapping.key_field))).alias("document_key"), F.col("document").alias("full_document"))
+
+
 def encode(normalized: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Serialize normalized changes as published envelopes (``event_id``, ``value``).
 

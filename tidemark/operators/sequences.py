@@ -72,3 +72,16 @@ def with_running_sums(df: DataFrame, keys: list[str], bucket: str, order_cols: l
     out = out.join(offsets, keys + [bucket], "left")
     return out.withColumns({n: F.col(n) + F.col(f"_o_{n}") for n in sums}).drop(
         *[f"_o_{n}" for n in sums])
+
+
+def with_latest(df: DataFrame, keys: list[str], bucket: str, order_cols: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the last ``value`` that is not null up to each row, in its key's order."""
+    upto = (Window.partitionBy(*keys, bucket).orderBy(*[F.col(c) for c in order_cols])
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lasts = df.where(F.col(value).isNotNull()).groupBy(*keys, bucket).agg(F.max_by(value, _order_struct(order_cols)).alias("_last"))
+    # Every bucket of a key needs the last value of the buckets before it, also one without a value.
+    buckets = df.select(*keys, bucket).distinct().join(lasts, keys + [bucket], "left")
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(*keys, bucket, F.last("_last", ignorenulls=True).over(before).alias("_before"))
+    rows = df.withColumn(name, F.last(value, ignorenulls=True).over(upto)).join(buckets, keys + [bucket], "left")
+    return rows.withColumn(name, F.coalesce(name, "_before")).drop("_before")

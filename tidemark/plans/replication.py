@@ -86,7 +86,12 @@ def replica_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
     Writes the rejected messages, the next offset of each partition and the replica, in that order.
     """
-    messages = scratch_table(typed_messages(read_log(spark, folder)), "messages")
+    return replayed(read_log(spark, folder))
+
+
+def replayed(log: DataFrame) -> DataFrame:
+    """The steps of :func:`replica_backfill` for any log."""
+    messages = scratch_table(typed_messages(log), "messages")
     scratch_table(quarantine_from_validated(messages), "quarantine")
     scratch_table(end_offsets(messages), "progress")
     changes = dedupe_events(messages.where(F.col("reject_reason").isNull()))
