@@ -143,6 +143,12 @@ def string_value(v: Column) -> Column:
     return F.when(type_name(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
+def string_list(v: Column) -> Column:
+    """The values of a JSON list that holds only strings, else NULL."""
+    values = F.transform(F.try_variant_get(v, "$", "array<variant>"), string_value)
+    return F.when(F.forall(values, lambda value: value.isNotNull()), values)
+
+
 def integer_problem(v: Column, lo: int, hi: int) -> Column:
     """Why a present, non-null value is not a JSON integer in [lo, hi]; NULL when it is.
 

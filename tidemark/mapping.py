@@ -10,11 +10,15 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 
 
+LENIENT = ("timestamp", "optional_string", "string_list")
+"""Kinds of fields whose values, if of another type, give the default and reject nothing."""
+
+
 @dataclass(frozen=True)
 class FieldMapping:
     column: str
     path: str
-    kind: str  # "string", "int32", "int64", "quotable_int64" (maybe written as a string) or "timestamp"
+    kind: str  # "string", "int32", "int64", "quotable_int64" (maybe written as a string) or one of LENIENT
     default: object = None
 
 
@@ -52,7 +56,7 @@ class TableMapping:
     def checked_fields(self) -> list[tuple[str, str]]:
         """(document field, kind) pairs whose JSON type can reject a message."""
         out = [(self.key_field, "string")]
-        out += [(f.path, f.kind) for f in self.fields if f.kind != "timestamp"]
+        out += [(f.path, f.kind) for f in self.fields if f.kind not in LENIENT]
         return out
 
 
@@ -76,3 +80,7 @@ PLAYERS = TableMapping(
 # The same table with levels of 64 bits that may come quoted.
 PLAYERS_WIDE_LEVEL = replace(PLAYERS, fields=tuple(
     replace(f, kind="quotable_int64") if f.column == "level" else f for f in PLAYERS.fields))
+
+# The same table with two more of the documents' fields.
+PLAYERS_WITH_ITEMS = replace(PLAYERS, fields=(
+    *PLAYERS.fields, FieldMapping("region", "region", "optional_string", ""), FieldMapping("inventory", "inventory", "string_list", ())))

@@ -172,8 +172,10 @@ def project_record(validated: DataFrame, mapping: TableMapping = PLAYERS) -> Dat
     }
     for fm in mapping.fields:
         v = F.col(f"_f_{fm.path}")
-        if fm.kind == "string":
+        if fm.kind in ("string", "optional_string"):
             value = F.coalesce(J.string_value(v), F.lit(fm.default))
+        elif fm.kind == "string_list":
+            value = F.coalesce(J.string_list(v), F.array(*map(F.lit, fm.default)).cast("array<string>"))
         elif fm.kind == "int32":
             value = F.coalesce(F.try_variant_get(v, "$", "int"), F.lit(fm.default)).cast("int")
         elif fm.kind == "quotable_int64":
