@@ -10,6 +10,8 @@ with a fraction.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,6 +75,16 @@ def field(v: Column, *names: str) -> Column:
     return F.variant_get(v, path(*names), "variant")
 
 
+def member(v: Column, *names: str) -> Column:
+    """Like :func:`field`, for names that come from data: variant paths cannot hold every name."""
+    for name in names:
+        if name and not re.search(r"['\\\\?]", name):
+            v = field(v, name)
+        else:
+            v = F.try_variant_get(v, "$", "map<string,variant>")[name]
+    return v
+
+
 def kind_at(v: Column, *names: str) -> Column:
     """Shape of the value at a path: object, absent, null or other.
 
