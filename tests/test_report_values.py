@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tidemark.operators.changes import accepted_changes
-from tidemark.plans import capture, history, metrics, replication, reports
+from tidemark.plans import capture, history, metrics, replication, reports, streams
 from tidemark.sources.tables import read_log, read_table
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -106,3 +106,83 @@ def test_error_ratio(spark, folder):
     got = {r.window_end: tuple(r)[1:] for r in metrics.error_ratio_series(spark, folder).collect()}
     want = {end: (e, w, e / (e + w)) for end, (e, w) in sums.items() if e > 0 or w > 0}
     assert got.keys() == want.keys() and all(got[end] == pytest.approx(want[end]) for end in want)
+
+
+def hour_of(time):
+    return time.replace(minute=0, second=0, microsecond=0)
+
+
+def assert_near_ranks(values, found):
+    """Each found value (by quantile) lies within a hundredth of all ranks of its own."""
+    ordered = sorted(values)
+    room = math.ceil(0.01 * len(ordered))
+    for quantile, value in found.items():
+        rank = math.ceil(quantile * len(ordered))
+        ranks = [at for at, v in enumerate(ordered, 1) if v == value]
+        assert ranks and ranks[0] - room <= rank <= ranks[-1] + room
+
+
+def test_approximate_keys(spark, folder, changes):
+    keys = defaultdict(list)
+    for change in changes:
+        keys[hour_of(change.cdc_timestamp)].append(change.id)
+    got = {r.hour: r for r in history.approx_distinct_keys_hourly(spark, folder).collect()}
+    assert {hour: row.changes for hour, row in got.items()} == {hour: len(ids) for hour, ids in keys.items()}
+    assert all(got[hour].distinct_keys == pytest.approx(len(set(ids)), rel=0.05) for hour, ids in keys.items())
+
+
+def test_approximate_lags(spark, folder, changes):
+    lags = defaultdict(list)
+    for change in changes:
+        if change.has_cluster_time:
+            sent = EPOCH + dt.timedelta(seconds=change.cluster_t)
+            lags[hour_of(sent)].append((change.arrived_at - sent) / dt.timedelta(seconds=1))
+    got = {r.hour: r for r in reports.replication_lag_approx(spark, folder).collect()}
+    assert {hour: row.changes for hour, row in got.items()} == {hour: len(seconds) for hour, seconds in lags.items()}
+    for hour, row in got.items():
+        assert_near_ranks(lags[hour], {0.5: row.lag_p50, 0.9: row.lag_p90, 0.99: row.lag_p99})
+
+
+def test_approximate_latencies(spark, folder):
+    seconds = defaultdict(list)
+    for r in read_table(spark, folder, "write_attempts").where("ok").collect():
+        seconds[r.instance, hour_of(r.flushed_at)].append(r.seconds)
+    got = {(r.instance, r.hour): r for r in metrics.approx_latency_quantiles(spark, folder).collect()}
+    assert {key: row.n for key, row in got.items()} == {key: len(values) for key, values in seconds.items()}
+    for key, row in got.items():
+        assert_near_ranks(seconds[key], {0.5: row.p50, 0.9: row.p90, 0.99: row.p99})
+
+
+def test_size_after_each_batch(spark, folder, changes, prior):
+    hour = dt.timedelta(hours=1)
+    arrived = [hour_of(r.timestamp) for r in read_log(spark, folder).where("topic = 'cdc.game.players'").select("timestamp").collect()]
+    batches = defaultdict(list)
+    for change in changes:
+        batches[hour_of(change.arrived_at)].append(change)
+    want, newest = {}, {}
+    operations = {key: row["cdc_operation"] for key, row in prior.items()}
+    start = min(arrived)
+    while start <= max(arrived):
+        for change in batches[start]:
+            at = change.cluster_t, change.cluster_i, change.event_id.encode()
+            if at > newest.get(change.id, (-1,)):
+                newest[change.id], operations[change.id] = at, change.cdc_operation
+        gone = sum(operation == "delete" for operation in operations.values())
+        want[start + hour] = (len(operations), len(operations) - gone, gone)
+        start += hour
+    assert {r.batch_end: tuple(r)[1:] for r in reports.replica_by_batches(spark, folder).collect()} == want
+
+
+def test_replica_from_the_feed(spark, folder, prior):
+    """The same changes published to a log first, and applied from there one by one."""
+    published = capture.log_publish(spark, folder).selectExpr(
+        "cast(key as binary) as key", "cast(value as binary) as value", "topic", "0 as partition", "xxhash64(key) as offset", "timestamp'2026-03-01' as timestamp")
+    rows = sorted(accepted_changes(published).collect(), key=lambda r: (r.cluster_t, r.cluster_i, r.event_id.encode()))
+    assert {r.id: {c: r[c] for c in STATE} for r in capture.source_to_replica(spark, folder).collect()} == applied(prior, rows) != prior
+
+
+def test_audit_counts_every_message(spark, folder):
+    """Repeated log rows are messages too."""
+    reasons = [r.reject_reason for r in replication.envelope_validate(spark, folder).select("reject_reason").collect()]
+    audit = streams.run_sync(spark, folder).audit().where("ok").groupBy().sum("accepted", "rejected").first()
+    assert tuple(audit) == (reasons.count(None), len(reasons) - reasons.count(None)) and None in reasons

@@ -115,8 +115,11 @@ def operation_mix_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_keys_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted changes per hour with an approximate distinct key count (HyperLogLog++, 1% RSD)."""
+    """Accepted changes per hour with an approximate distinct key count.
+
+    The sketches err by under 1 % as a rule and, unlike plain registers, count few keys exactly.
+    """
     ch = accepted_changes(read_log(spark, folder))
     return ch.groupBy(start_of(F.col("cdc_timestamp"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("changes"),
-        F.approx_count_distinct("id", 0.01).cast("double").alias("distinct_keys"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", 14)).cast("double").alias("distinct_keys"))
