@@ -4,8 +4,8 @@ A window partitioned by key alone sorts all of a key's rows in one task; when on
 key holds a large share of the data that task becomes the whole job. These
 helpers also partition by a bucket that rises with the order (for example the
 hour of the change time). Rows are sorted per (key, bucket); only one boundary
-row per (key, bucket) crosses buckets, through a small per-bucket table whose
-window spans a key's buckets, not its rows.
+row per (key, bucket) crosses buckets, through a per-bucket table whose window
+spans a key's buckets, not its rows.
 """
 
 from __future__ import annotations
@@ -18,6 +18,15 @@ def _order_struct(order_cols: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_cols])
 
 
+def _join_buckets(rows: DataFrame, per_bucket: DataFrame, by: list[str]) -> DataFrame:
+    """Add to each row the values of its key's bucket.
+
+    With many keys there are nearly as many buckets as rows. They are merged with the rows,
+    which are dealt out by bucket already, and never sent as a whole to the driver and every machine.
+    """
+    return rows.join(per_bucket.hint("merge"), by, "left")
+
+
 def with_neighbour(df: DataFrame, keys: list[str], bucket: str, order_cols: list[str],
                    value_cols: list[str], direction: str, name: str) -> DataFrame:
     """Add ``name``: a struct of the previous (``direction='prev'``) or next row's values.
@@ -37,7 +46,7 @@ def with_neighbour(df: DataFrame, keys: list[str], bucket: str, order_cols: list
     wb = Window.partitionBy(*keys).orderBy(bucket)
     across = F.lag("_edge").over(wb) if direction == "prev" else F.lead("_edge").over(wb)
     edges = edges.select(*keys, bucket, across.alias("_across"))
-    filled = rows.join(edges, keys + [bucket], "left")
+    filled = _join_buckets(rows, edges, keys + [bucket])
     return filled.withColumn(name, F.coalesce(F.col(name), F.col("_across"))).drop("_across")
 
 
