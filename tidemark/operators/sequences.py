@@ -64,7 +64,7 @@ def with_position(df: DataFrame, keys: list[str], bucket: str, order_cols: list[
     offsets = counts.select(*keys, bucket, (F.sum("_n").over(upto) - F.col("_n")).alias("_before"),
                             *[F.first(f"first_{c}").over(upto).alias(f"first_{c}") for c in firsts])
     numbered = df.withColumn(name, F.row_number().over(w))
-    return numbered.join(offsets, keys + [bucket], "left").withColumn(
+    return _join_buckets(numbered, offsets, keys + [bucket]).withColumn(
         name, F.col(name) + F.col("_before")).drop("_before")
 
 
@@ -78,7 +78,7 @@ def with_running_sums(df: DataFrame, keys: list[str], bucket: str, order_cols: l
     offsets = totals.select(*keys, bucket, *[
         F.coalesce(F.sum(f"_b_{n}").over(wb), F.lit(0)).alias(f"_o_{n}") for n in sums])
     out = df.withColumns({n: F.sum(e).over(w) for n, e in sums.items()})
-    out = out.join(offsets, keys + [bucket], "left")
+    out = _join_buckets(out, offsets, keys + [bucket])
     return out.withColumns({n: F.col(n) + F.col(f"_o_{n}") for n in sums}).drop(
         *[f"_o_{n}" for n in sums])
 
@@ -89,8 +89,8 @@ def with_latest(df: DataFrame, keys: list[str], bucket: str, order_cols: list[st
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     lasts = df.where(F.col(value).isNotNull()).groupBy(*keys, bucket).agg(F.max_by(value, _order_struct(order_cols)).alias("_last"))
     # Every bucket of a key needs the last value of the buckets before it, also one without a value.
-    buckets = df.select(*keys, bucket).distinct().join(lasts, keys + [bucket], "left")
+    buckets = _join_buckets(df.select(*keys, bucket).distinct(), lasts, keys + [bucket])
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(*keys, bucket, F.last("_last", ignorenulls=True).over(before).alias("_before"))
-    rows = df.withColumn(name, F.last(value, ignorenulls=True).over(upto)).join(buckets, keys + [bucket], "left")
+    rows = _join_buckets(df.withColumn(name, F.last(value, ignorenulls=True).over(upto)), buckets, keys + [bucket])
     return rows.withColumn(name, F.coalesce(name, "_before")).drop("_before")
