@@ -16,18 +16,19 @@ KEY = ["id"]
 HOUR = "_hour"
 
 
-def _changes(spark: SparkSession, folder: str) -> DataFrame:
+def _changes(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Accepted changes with an hour bucket of the change order for hot-key splitting.
 
-    Materialized once, as the ordered-history jobs read them in several branches.
+    Materialized once, as the ordered-history jobs read them in several branches, and only
+    with the columns that the job needs besides key and order.
     """
-    ch = accepted_changes(read_log(spark, folder))
+    ch = accepted_changes(read_log(spark, folder)).select(*KEY, *ORDER, *columns)
     return materialize(ch.withColumn(HOUR, F.floor(F.col("cluster_t") / 3600)))
 
 
 def player_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each replica row with its validity interval."""
-    ch = _changes(spark, folder)
+    ch = _changes(spark, folder, "username", "level", "score", "created_at", "updated_at", "cdc_operation", "cdc_timestamp")
     ch = with_position(ch, KEY, HOUR, ORDER, "version", firsts=("created_at",))
     ch = with_neighbour(ch, KEY, HOUR, ORDER, ["cdc_timestamp"], "next", "_next")
     return ch.select(
@@ -39,7 +40,7 @@ def player_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Each username, level or score value a change altered relative to the key's previous change."""
-    ch = _changes(spark, folder)
+    ch = _changes(spark, folder, "username", "level", "score")
     ch = with_neighbour(ch, KEY, HOUR, ORDER, ["username", "level", "score"], "prev", "_prev")
     ch = ch.where(F.col("_prev").isNotNull())
     rows = F.array(*[
@@ -52,7 +53,7 @@ def column_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_revive_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keys deleted and later brought back, with delete and revival counts."""
-    ch = _changes(spark, folder)
+    ch = _changes(spark, folder, "cdc_operation", "cdc_timestamp")
     ch = with_neighbour(ch, KEY, HOUR, ORDER, ["cdc_operation"], "prev", "_prev")
     is_delete = F.coalesce(F.col("cdc_operation") == "delete", F.lit(False))
     revival = ~is_delete & F.coalesce(F.col("_prev.cdc_operation") == "delete", F.lit(False))
